@@ -1,0 +1,8 @@
+"""DuckDB SQL that states the result of the jobs whose output SQL can express.
+
+Each entry is the reference check of the job with the same name: the tests
+run the SQL over the same Parquet tables (registered as views under their
+table names) and compare it with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
