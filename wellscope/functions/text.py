@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def title_case(col: Column) -> Column:
 
 
 def remove_company_suffixes(upper_name: Column) -> Column:
-    """Apply the suffix list once, in order, to an upper-cased name."""
+    """Apply the suffix list once, in order, to an upper-cased name.
+
+    Each step strips its suffix only at the very end of the current text, so
+    ``X CO LLC`` loses ``LLC`` and then ``CO``.
+    """
     name = upper_name
     for suffix in COMPANY_SUFFIXES:
-        ending = " " + suffix
-        name = F.when(name.endswith(ending),
-                      F.left(name, F.length(name) - F.lit(len(ending)))).otherwise(name)
+        name = F.regexp_replace(name, " " + re.escape(suffix) + r"\z", "")
     return name
 
 
