@@ -56,3 +56,16 @@ def intervention_report_csv(spark: SparkSession, data_dir: str, out_path: str |
     write_intervention_csv(recs, path)
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).csv(path))
+
+
+# DuckDB SQL stating what ``validate_analysis_runs`` returns.
+VALIDATE_ANALYSIS_RUNS_SQL = """
+SELECT run_id,
+       (oil_price IS NOT NULL AND NOT isnan(oil_price) AND oil_price > 0 AND oil_price <= 300
+        AND threshold IS NOT NULL AND NOT isnan(threshold) AND threshold > 0 AND threshold < 0.9) AS valid,
+       CASE WHEN NOT (oil_price IS NOT NULL AND NOT isnan(oil_price) AND oil_price > 0 AND oil_price <= 300)
+              THEN 'oil_price'
+            WHEN NOT (threshold IS NOT NULL AND NOT isnan(threshold) AND threshold > 0 AND threshold < 0.9)
+              THEN 'threshold' END AS reason
+FROM analysis_runs
+"""
