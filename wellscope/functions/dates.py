@@ -27,12 +27,12 @@ def parse_date(col: Column, formats=NATIVE_DATE_FORMATS) -> Column:
     Each layout is guarded by a regular expression, so ``202501`` is never
     read as the year 202501, and parsing is strict, so ``2021-02-30`` is null.
     """
-    parsed = None
-    for pattern, fmt in reversed(formats):
+    branches = None
+    for pattern, fmt in formats:
         value = F.to_date(F.try_to_timestamp(col, F.lit(fmt)))
-        parsed = F.when(col.rlike(pattern), value).otherwise(parsed) if parsed is not None \
-            else F.when(col.rlike(pattern), value)
-    return parsed
+        branches = F.when(col.rlike(pattern), value) if branches is None \
+            else branches.when(col.rlike(pattern), value)
+    return branches
 
 
 def parse_month(col: Column, formats=EXPORT_DATE_FORMATS) -> Column:

@@ -11,14 +11,23 @@ from pyspark.sql import functions as F
 # order, and only when it follows a space at the very end of the name.
 COMPANY_SUFFIXES = ["LLC", "INC", "INC.", "CO", "COMPANY", "CORPORATION", "CORP", "LP", "LTD"]
 
-# Unicode-aware white space at either end (tabs and no-break spaces included);
-# Spark's ``trim`` removes only the ASCII space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White-space characters stripped from both ends of text: ASCII space, tab,
+# line breaks, vertical tab, form feed, the information separators, next line,
+# no-break space and the Unicode space separators.
+WHITESPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003"
+              "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove white space of any kind from both ends.
+
+    The plain ``trim`` (ASCII space) is fast; the full character set is only
+    applied when the first or last character is still white space.
+    """
+    spaced = F.trim(col)
+    chars = list(WHITESPACE)
+    needs = F.substring(spaced, 1, 1).isin(*chars) | F.right(spaced, F.lit(1)).isin(*chars)
+    return F.when(needs, F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def collapse_spaces(col: Column) -> Column:
