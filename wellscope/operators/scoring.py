@@ -111,7 +111,12 @@ def well_models(history: DataFrame) -> DataFrame:
     ``history`` needs ``well_id, production_date, oil_bbl, gas_mcf,
     water_bbl``. The only shuffle is the grouping by ``well_id``.
     """
-    base = choose_model(fit_columns(with_features(well_series(history))))
+    return models_from_series(well_series(history))
+
+
+def models_from_series(series: DataFrame) -> DataFrame:
+    """``well_models`` over a frame already shaped like ``well_series``."""
+    base = choose_model(fit_columns(with_features(series)))
     c = F.col
     df = base.withColumn("expected_last", model_curve(c("n") - 1))
     df = df.withColumn("gap", F.when(c("expected_last") > 0,
@@ -228,3 +233,36 @@ def anomaly_feed(models: DataFrame) -> DataFrame:
                     F.col("a.confidence_score").alias("confidence_score"),
                     order[F.col("a.anomaly_type")].alias("_rule"))
             .orderBy(F.desc("severity"), "well_id", "_rule").drop("_rule"))
+
+
+def anomaly_backtest(history: DataFrame, min_rows: int = 4) -> DataFrame:
+    """Replay each well month by month and record when each rule first fired.
+
+    Every prefix of a well's date-ordered history (from ``min_rows`` months)
+    is scored as if it were the whole history: features, a fresh decline
+    fit and the anomaly rules. A well with ``n`` months yields ``n - 3``
+    replays, so the work grows with the sum of squared history lengths,
+    which the calendar bounds per well.
+
+    Columns: ``well_id, anomaly_type, first_fired_date, first_severity,
+    last_fired_date, months_fired, replays``.
+    """
+    series = well_series(history)
+    k = F.col("k")
+    prefixes = series.select(
+        "well_id", F.explode(F.sequence(F.lit(min_rows), F.greatest(F.col("n").cast("int"), F.lit(min_rows - 1))))
+        .alias("k"), "n", "dates", "oil", "gas", "water"
+    ).where(F.col("k") <= F.col("n")).select(
+        "well_id", k.cast("long").alias("n"),
+        F.slice("dates", 1, k).alias("dates"), F.slice("oil", 1, k).alias("oil"),
+        F.slice("gas", 1, k).alias("gas"), F.slice("water", 1, k).alias("water"))
+    replays = models_from_series(prefixes)
+    hits = replays.select("well_id", "last_date", F.explode_outer("anomalies").alias("a")).where(
+        F.col("a").isNotNull())
+    total = series.select("well_id", F.greatest(F.col("n") - (min_rows - 1), F.lit(0)).alias("replays"))
+    fired = hits.groupBy("well_id", F.col("a.anomaly_type").alias("anomaly_type")).agg(
+        F.min("last_date").alias("first_fired_date"),
+        F.min_by(F.col("a.severity"), F.col("last_date")).alias("first_severity"),
+        F.max("last_date").alias("last_fired_date"),
+        F.count(F.lit(1)).alias("months_fired"))
+    return fired.join(total, "well_id")
