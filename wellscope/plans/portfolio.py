@@ -70,3 +70,38 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from wellscope.operators.briefing import executive_summary as brief
     s = summaries(spark, data_dir)
     return brief(rollups.portfolio_summary(s), s)
+
+
+def run_analysis(spark: SparkSession, data_dir: str, oil_price: float = 70.0,
+                 threshold: float = 0.15) -> dict[str, DataFrame]:
+    """One analysis run: every portfolio output from a single fit per well.
+
+    The well summary is written once; the returned frames (portfolio,
+    posture, monitoring, revenue at risk, forecast validation, basin
+    benchmark, company comparison, recommendations) all read it.
+    """
+    s = summaries(spark, data_dir, oil_price, threshold)
+    p = rollups.portfolio_summary(s)
+    return {
+        "portfolio": p,
+        "portfolio_risk_posture": rollups.portfolio_risk_posture(p),
+        "production_monitoring": rollups.production_monitoring(s),
+        "revenue_at_risk": rollups.revenue_at_risk(s),
+        "forecast_validation": rollups.forecast_validation(s),
+        "basin_benchmark": rollups.basin_benchmark(rollups.basin_summaries(s)),
+        "operator_comparison": rollups.operator_comparison(rollups.operator_risk(s)),
+        "recommendations": recommendations(s),
+    }
+
+
+def run_analysis_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row of one analysis run: health, risk posture and leakage figures."""
+    out = run_analysis(spark, data_dir)
+    posture = out["portfolio_risk_posture"].select("posture")
+    bench = out["basin_benchmark"].select("highest_leakage_basin", "most_stable_basin")
+    comp = out["operator_comparison"].select("highest_risk_operator", "most_efficient_operator")
+    recs = out["recommendations"].agg(F.count(F.lit(1)).alias("recommendation_count"),
+                                      F.count_if(F.col("priority") == "Critical").alias("critical_count"))
+    head = out["portfolio"].select("well_count", "flagged_wells", "daily_revenue_leakage",
+                                   "health_score", "portfolio_risk_score")
+    return rollups.one_row(head, posture, bench, comp, recs)
