@@ -131,30 +131,42 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     Columns: ``question_id, rank, doc_id, score, text, confidence_score``
     (confidence ``min(92, round1(100 * max(best, 0.35)))``, 0 with an empty
     corpus). Ties go to the smaller ``doc_id``.
+
+    A question's ranking depends only on its bag of terms, so each distinct
+    bag is scored once and the result is joined back to every question that
+    has it; repeated questions cost nothing extra.
     """
     stops = stops or stop_words()
     weighted, norms, n_docs = corpus_index(docs, stops)
     big_n = n_docs + 1
     q_terms = term_counts(questions, "question_id", "question", stops)
+    bags = q_terms.groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "tf"))).alias("bag"))
+    bag_key = F.sha2(F.to_json(F.col("bag")), 256)
+    keyed = bags.select("question_id", bag_key.alias("bag_id"), "bag")
+    distinct_bags = keyed.select("bag_id", "bag").dropDuplicates(["bag_id"])
+    b_terms = distinct_bags.select("bag_id", F.explode("bag").alias("t")).select(
+        "bag_id", F.col("t.term").alias("term"), F.col("t.tf").alias("tf"))
     dfs = weighted.select("term", "df").distinct()
-    q = q_terms.join(dfs, "term", "left").withColumn(
+    q = b_terms.join(dfs, "term", "left").withColumn(
         "q_idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
-    qn = q.groupBy("question_id").agg(F.sum((F.col("tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
-    pairs = q.select("question_id", "term", F.col("tf").alias("q_tf"), "q_idf").join(
+    qn = q.groupBy("bag_id").agg(F.sum((F.col("tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
+    pairs = q.select("bag_id", "term", F.col("tf").alias("q_tf"), "q_idf").join(
         weighted.select("doc_id", "term", "tf", "idf"), "term")
-    scored = pairs.groupBy("question_id", "doc_id").agg(
+    scored = pairs.groupBy("bag_id", "doc_id").agg(
         F.sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
         F.sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj"))
-    cos = (scored.join(norms, "doc_id").join(qn, "question_id")
-           .select("question_id", "doc_id",
+    cos = (scored.join(norms, "doc_id").join(qn, "bag_id")
+           .select("bag_id", "doc_id",
                    (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt(F.col("norm2") + F.col("adj")))).alias("score"))
            .where(F.col("score") > 0))
-    w = Window.partitionBy("question_id").orderBy(F.desc("score"), "doc_id")
+    w = Window.partitionBy("bag_id").orderBy(F.desc("score"), "doc_id")
     top = cos.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    best = F.max("score").over(Window.partitionBy("question_id"))
+    best = F.max("score").over(Window.partitionBy("bag_id"))
     conf = F.least(F.lit(92.0), round_half_up(100 * F.greatest(best, F.lit(0.35)), 1)) if n_docs > 0 \
         else F.lit(0.0)
-    return (top.withColumn("confidence_score", conf)
-            .join(docs.select("doc_id", "text"), "doc_id")
+    per_bag = (top.withColumn("confidence_score", conf)
+               .join(docs.select("doc_id", "text"), "doc_id"))
+    return (keyed.select("question_id", "bag_id").join(per_bag, "bag_id")
             .select("question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "text",
                     "confidence_score"))
