@@ -58,7 +58,7 @@ MODEL_ORDER = ["hyperbolic", "exponential", "harmonic"]
 _CHUNK = 128
 _GRID_DI = 96
 _GRID_B = 40
-_LEVELS = 18
+_LEVELS = 14
 
 FIT_FIELDS = [
     ("hyp_qi", "double"), ("hyp_di", "double"), ("hyp_b", "double"),
@@ -128,10 +128,11 @@ def _fit_family(y: np.ndarray, m: np.ndarray, shape, lows, highs, log_axes, grid
         cand = np.clip(centre[:, None, :] + offsets[None, :, :] * half[:, None, :], lo, hi)
         s = shape(_to_params(cand, log_axes), t[None, None, :])   # (W, K, T)
         num = np.einsum("wkt,wt->wk", s, y)
-        den = np.einsum("wkt,wt->wk", s * s, m)
+        den = np.einsum("wkt,wkt,wt->wk", s, s, m)
         q = np.clip(num / den, QI_MIN, QI_MAX)
-        resid = (y[:, None, :] - q[..., None] * s) * m[:, None, :]
-        err = (resid * resid).sum(axis=2)
+        # squared error from the sums already at hand; the final error of
+        # the chosen parameters is recomputed directly below
+        err = yy - 2.0 * q * num + q * q * den
         pick = np.argmin(err, axis=1)
         rows = np.arange(w_count)
         # keep the centre on exact ties so the search never drifts uphill
