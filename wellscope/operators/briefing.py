@@ -45,8 +45,9 @@ def executive_summary(portfolio: DataFrame, summaries: DataFrame) -> DataFrame:
         F.array(
             F.concat(F.col("flagged_wells").cast("string"), F.lit(" of "), F.col("well_count").cast("string"),
                      F.lit(" wells are flagged for underperformance.")),
-            F.concat(F.lit("The ten largest leakers account for "), F.format_string("%.1f", share),
-                     F.lit("% of daily leakage.")),
+            F.concat(F.lit("The ten largest leakers account for $"),
+                     _money(F.coalesce(F.col("_top10"), F.lit(0.0))), F.lit(" a day, "),
+                     F.format_string("%.1f", share), F.lit("% of daily leakage.")),
             F.concat(F.lit("Risk mix: "), dist["low"].cast("string"), F.lit(" low, "),
                      dist["medium"].cast("string"), F.lit(" medium, "), dist["high"].cast("string"),
                      F.lit(" high."))).alias("portfolio_takeaways"),
