@@ -124,49 +124,102 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
     return doc_rows.unionByName(q_rows)
 
 
+# Terms in more than this many documents are "common": they are not joined
+# document by document (see ``retrieve``).
+COMMON_TERM_DOCS = 1000
+
+
+def _bag_terms(questions: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(question -> bag id, distinct bags as (bag_id, term, tf))."""
+    q_terms = term_counts(questions, "question_id", "question", stops)
+    bags = q_terms.groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "tf"))).alias("bag"))
+    keyed = bags.select("question_id", F.sha2(F.to_json(F.col("bag")), 256).alias("bag_id"), "bag")
+    terms = (keyed.select("bag_id", "bag").dropDuplicates(["bag_id"])
+             .select("bag_id", F.explode("bag").alias("t"))
+             .select("bag_id", F.col("t.term").alias("term"), F.col("t.tf").alias("q_tf")))
+    return keyed.select("question_id", "bag_id"), terms
+
+
 def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
-             stops: list[str] | None = None) -> DataFrame:
+             stops: list[str] | None = None, common_docs: int = COMMON_TERM_DOCS) -> DataFrame:
     """Top ``k`` documents per question by cosine, positive scores only.
 
     Columns: ``question_id, rank, doc_id, score, text, confidence_score``
     (confidence ``min(92, round1(100 * max(best, 0.35)))``, 0 with an empty
     corpus). Ties go to the smaller ``doc_id``.
 
-    A question's ranking depends only on its bag of terms, so each distinct
-    bag is scored once and the result is joined back to every question that
-    has it; repeated questions cost nothing extra.
+    Exact, without pairing a question with every document that shares a
+    common word:
+
+    * a question's ranking depends only on its bag of terms, so each
+      distinct bag is scored once;
+    * rare terms (in at most ``common_docs`` documents) are joined to their
+      postings, which bounds the pairs; the documents found are scored
+      exactly over all shared terms;
+    * documents with the same counts of common terms form a class; for a
+      bag, the class members that share only common terms all get the same
+      numerator and norm correction, so they rank by their own norm. Only
+      the first ``k`` of them (plus the bag's exactly scored members of
+      that class) can enter the top ``k``, and only those are scored.
     """
     stops = stops or stop_words()
     weighted, norms, n_docs = corpus_index(docs, stops)
     big_n = n_docs + 1
-    q_terms = term_counts(questions, "question_id", "question", stops)
-    bags = q_terms.groupBy("question_id").agg(
-        F.array_sort(F.collect_list(F.struct("term", "tf"))).alias("bag"))
-    bag_key = F.sha2(F.to_json(F.col("bag")), 256)
-    keyed = bags.select("question_id", bag_key.alias("bag_id"), "bag")
-    distinct_bags = keyed.select("bag_id", "bag").dropDuplicates(["bag_id"])
-    b_terms = distinct_bags.select("bag_id", F.explode("bag").alias("t")).select(
-        "bag_id", F.col("t.term").alias("term"), F.col("t.tf").alias("tf"))
+    question_bags, bag_terms = _bag_terms(questions, stops)
     dfs = weighted.select("term", "df").distinct()
-    q = b_terms.join(dfs, "term", "left").withColumn(
+    q = bag_terms.join(dfs, "term", "left").withColumn(
         "q_idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
-    qn = q.groupBy("bag_id").agg(F.sum((F.col("tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
-    pairs = q.select("bag_id", "term", F.col("tf").alias("q_tf"), "q_idf").join(
-        weighted.select("doc_id", "term", "tf", "idf"), "term")
-    scored = pairs.groupBy("bag_id", "doc_id").agg(
+    qn = q.groupBy("bag_id").agg(F.sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
+    q = q.where(F.col("df").isNotNull())
+    rare_q = q.where(F.col("df") <= common_docs)
+    common_q = q.where(F.col("df") > common_docs)
+    post = weighted.select("doc_id", "term", "tf", "idf", "df")
+
+    # 1. candidates: documents sharing a rare term with the bag
+    cand = rare_q.select("bag_id", "term").join(post.where(F.col("df") <= common_docs).select("doc_id", "term"),
+                                                "term").select("bag_id", "doc_id").distinct()
+    # 2. exact scores of the candidates over every shared term
+    shared = (cand.join(q.select("bag_id", "term", "q_tf", "q_idf"), "bag_id")
+              .join(post.select("doc_id", "term", "tf", "idf"), ["doc_id", "term"]))
+    exact = shared.groupBy("bag_id", "doc_id").agg(
         F.sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
         F.sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj"))
-    cos = (scored.join(norms, "doc_id").join(qn, "bag_id")
-           .select("bag_id", "doc_id",
-                   (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt(F.col("norm2") + F.col("adj")))).alias("score"))
-           .where(F.col("score") > 0))
+    exact = exact.join(norms, "doc_id").select("bag_id", "doc_id", (F.col("norm2") + F.col("adj")).alias("n2"),
+                                               "dot")
+
+    # 3. classes of documents by their counts of common terms
+    sig = (post.where(F.col("df") > common_docs).groupBy("doc_id")
+           .agg(F.array_sort(F.collect_list(F.struct("term", "tf", "idf"))).alias("sig")))
+    sig = sig.withColumn("class_id", F.sha2(F.to_json("sig"), 256))
+    members = sig.join(norms, "doc_id").select(
+        "class_id", "doc_id", "norm2",
+        F.row_number().over(Window.partitionBy("class_id").orderBy("norm2", "doc_id")).alias("pos"))
+    class_terms = (sig.dropDuplicates(["class_id"]).select("class_id", F.explode("sig").alias("s"))
+                   .select("class_id", F.col("s.term").alias("term"), F.col("s.tf").alias("tf"),
+                           F.col("s.idf").alias("idf")))
+    per_class = (common_q.select("bag_id", "term", "q_tf", "q_idf").join(class_terms, "term")
+                 .groupBy("bag_id", "class_id").agg(
+                     F.sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
+                     F.sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj")))
+    taken = (cand.join(members.select("doc_id", "class_id"), "doc_id")
+             .groupBy("bag_id", "class_id").agg(F.count(F.lit(1)).alias("_taken")))
+    wanted = (per_class.join(taken, ["bag_id", "class_id"], "left")
+              .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_taken", F.lit(0)).cast("int")))))
+    common_only = (wanted.join(members, ["class_id", "pos"])
+                   .join(cand, ["bag_id", "doc_id"], "left_anti")
+                   .select("bag_id", "doc_id", (F.col("norm2") + F.col("adj")).alias("n2"), "dot"))
+
+    # 4. rank per bag and attach to the questions
+    scored = (exact.unionByName(common_only).join(qn, "bag_id")
+              .select("bag_id", "doc_id", (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt("n2"))).alias("score"))
+              .where(F.col("score") > 0))
     w = Window.partitionBy("bag_id").orderBy(F.desc("score"), "doc_id")
-    top = cos.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     best = F.max("score").over(Window.partitionBy("bag_id"))
     conf = F.least(F.lit(92.0), round_half_up(100 * F.greatest(best, F.lit(0.35)), 1)) if n_docs > 0 \
         else F.lit(0.0)
-    per_bag = (top.withColumn("confidence_score", conf)
-               .join(docs.select("doc_id", "text"), "doc_id"))
-    return (keyed.select("question_id", "bag_id").join(per_bag, "bag_id")
+    per_bag = top.withColumn("confidence_score", conf).join(docs.select("doc_id", "text"), "doc_id")
+    return (question_bags.join(per_bag, "bag_id")
             .select("question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "text",
                     "confidence_score"))
