@@ -66,3 +66,17 @@ def test_replace_and_split_dataset(spark, tmp_path):
     # a second replace leaves only the new content
     store.replace_dataset(rows.where(F.col("well_id") == "W2"), path)
     assert spark.read.parquet(os.path.join(path, "wells")).count() == 1
+
+
+def test_read_dataset_falls_back_when_empty(spark, tmp_path):
+    fallback = spark.createDataFrame([("W9",)], "well_id string")
+    assert store.read_dataset(spark, str(tmp_path / "missing"), fallback).collect() == fallback.collect()
+    path = str(tmp_path / "store2")
+    rows = spark.createDataFrame([
+        ("W1", "1", "Acme", "B", "F", "C", "OK", dt.date(2024, 1, 1), 10.0, 1.0, 0.0, "active", None, None),
+    ], "well_id string, api_number string, operator_name string, basin string, formation string, "
+       "county string, state string, production_date date, oil_bbl double, gas_mcf double, "
+       "water_bbl double, status string, latitude double, longitude double")
+    store.replace_dataset(rows, path)
+    back = store.read_dataset(spark, path, fallback)
+    assert [r.well_id for r in back.collect()] == ["W1"] and "operator_name" in back.columns
