@@ -171,6 +171,8 @@ def fit_oil_arrays(oil_arrays: list) -> pd.DataFrame:
         if (a.size >= MIN_ROWS and (a > 0).sum() >= MIN_POSITIVE_ROWS
                 and QI_MIN <= a.max() <= QI_MAX):
             eligible.append(i)
+    # wells of similar length share a chunk, so little of a chunk is padding
+    eligible.sort(key=lambda i: len(oil_arrays[i]))
     for start in range(0, len(eligible), _CHUNK):
         idx = eligible[start:start + _CHUNK]
         t_len = max(len(oil_arrays[i]) for i in idx)
