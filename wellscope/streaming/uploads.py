@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,8 @@ def _read_batches(spark: SparkSession, state: str, table: str, schema: str | Non
     path = os.path.join(state, table)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
+        # no batch has written this table yet
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
