@@ -69,9 +69,46 @@ def write_upload_batch(batch: DataFrame, batch_id: int, state: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def _latest_snapshot(spark: SparkSession, state: str) -> tuple[DataFrame | None, int]:
+    snaps = _read_batches(spark, state, "upload_snapshots")
+    if snaps is None:
+        return None, -1
+    through = snaps.agg(F.max("through_batch")).first()[0]
+    if through is None:
+        return None, -1
+    return snaps.where(F.col("through_batch") == through).drop("through_batch"), int(through)
+
+
 def uploaded_rows(spark: SparkSession, state: str) -> DataFrame:
-    """Every cleaned upload row written so far (``batch_id`` included)."""
-    return _read_batches(spark, state, "uploads", CLEAN_ROWS_DDL)
+    """Cleaned upload rows that can still win: the newest compacted snapshot
+    plus every batch written after it (``batch_id`` included)."""
+    batches = _read_batches(spark, state, "uploads", CLEAN_ROWS_DDL)
+    snapshot, through = _latest_snapshot(spark, state)
+    if snapshot is None:
+        return batches
+    return snapshot.unionByName(batches.where(F.col("batch_id") > through))
+
+
+def compact_uploads(spark: SparkSession, state: str) -> int:
+    """Fold every upload batch written so far into one snapshot.
+
+    Only the row of the largest upload per (well, date) can ever win, so the
+    snapshot keeps just that row; later reads take the snapshot plus newer
+    batches, and the merged history does not change. The snapshot goes to a
+    new folder named by the last folded batch, so a failed compaction leaves
+    the previous state readable. Returns that batch id (-1 when empty).
+    """
+    rows = uploaded_rows(spark, state)
+    through = rows.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return -1
+    cols = [c for c in rows.columns if c not in ("well_id", "production_date")]
+    best = (rows.groupBy("well_id", "production_date")
+            .agg(F.max_by(F.struct(*cols), F.struct("upload_id", "batch_id")).alias("r"))
+            .select("well_id", "production_date", "r.*"))
+    best.select(*rows.columns).write.mode("overwrite").parquet(
+        os.path.join(state, "upload_snapshots", f"through_batch={through}"))
+    return int(through)
 
 
 def current_history(spark: SparkSession, stored_history: DataFrame, state: str) -> DataFrame:
