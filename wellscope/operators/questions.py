@@ -60,8 +60,10 @@ def classify_questions(questions: DataFrame, basins: list[str]) -> DataFrame:
         lower_to_name.setdefault(b.lower(), b)
     lookup = F.create_map(*[x for k, v in lower_to_name.items() for x in (F.lit(k), F.lit(v))]) \
         if lower_to_name else None
-    hit = F.regexp_extract(q, basin_pattern(basins), 1)
-    scope = F.when(valid & (hit != ""), lookup[hit]) if lookup is not None else F.lit(None)
+    # only valid questions (at most 500 characters) are scanned for a basin,
+    # which bounds the cost of the pattern per question
+    hit = F.when(valid, F.regexp_extract(q, basin_pattern(basins), 1))
+    scope = F.when(hit != "", lookup[hit]) if lookup is not None else F.lit(None)
 
     def has(*words: str) -> Column:
         out = None

@@ -79,13 +79,15 @@ def context_documents(summaries: DataFrame, recommendations: DataFrame) -> DataF
 
 
 def term_counts(df: DataFrame, key: str, text: str, stops: list[str]) -> DataFrame:
-    """``(key, term, tf)`` from lower-cased tokens of 2+ word characters."""
+    """``(key, term, tf)`` from lower-cased tokens of 2+ word characters.
+
+    Tokens are exploded and counted with a grouped aggregate, so the cost is
+    linear in the length of a text however long it is.
+    """
     tokens = F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN_PATTERN), 0)
-    stop = F.array(*[F.lit(w) for w in stops])
-    return (df.select(key, F.explode(F.array_except(tokens, stop)).alias("_distinct_guard"),
-                      tokens.alias("_all"))
-            .select(key, F.col("_distinct_guard").alias("term"),
-                    F.size(F.filter("_all", lambda t: t == F.col("_distinct_guard"))).cast("long").alias("tf")))
+    return (df.select(key, F.explode(tokens).alias("term"))
+            .where(~F.col("term").isin(*stops))
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def corpus_index(docs: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame, int]:
