@@ -55,7 +55,11 @@ def late_upload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     The window is keyed by (well, month), so each key holds at most one row
     per upload.
     """
-    rows = native.clean_native_uploads(_raw(spark, data_dir))
+    return late_upload_corrections_of(native.clean_native_uploads(_raw(spark, data_dir)))
+
+
+def late_upload_corrections_of(rows: DataFrame) -> DataFrame:
+    """Pair every re-sent (well, date) row with the nearest earlier upload of it."""
     w = Window.partitionBy("well_id", "production_date").orderBy("upload_id")
     prev = {c: F.lag(c).over(w) for c in ("upload_id", "oil_bbl", "gas_mcf", "water_bbl")}
     paired = rows.select("well_id", "production_date", "upload_id", "oil_bbl", "gas_mcf", "water_bbl",
