@@ -46,8 +46,14 @@ def scored(spark: SparkSession, data_dir: str, oil_price: float = DEFAULT_OIL_PR
 
 
 def summaries(spark: SparkSession, data_dir: str, oil_price: float = DEFAULT_OIL_PRICE,
-              threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Well summaries, written once so every branch and sort reuses one fit."""
+              threshold: float = DEFAULT_THRESHOLD, written: bool = True) -> DataFrame:
+    """Well summaries (one row per well).
+
+    With ``written`` the summary is written once under the checkpoint folder
+    and read back, so a plan that uses it in several branches, or sorts it
+    globally (the sort samples its input first), runs the fit only once.
+    Plans that use it once pass ``written=False`` and stay a single job.
+    """
     from wellscope.session import materialize
-    return materialize(scored(spark, data_dir, oil_price, threshold).select(*summary_columns()),
-                       "well_summaries")
+    frame = scored(spark, data_dir, oil_price, threshold).select(*summary_columns())
+    return materialize(frame, "well_summaries") if written else frame

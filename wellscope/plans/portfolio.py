@@ -16,15 +16,15 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.risk_distribution(summaries(spark, data_dir))
+    return rollups.risk_distribution(summaries(spark, data_dir, written=False))
 
 
 def operator_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.operator_risk(summaries(spark, data_dir))
+    return rollups.operator_risk(summaries(spark, data_dir, written=False))
 
 
 def basin_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.basin_summaries(summaries(spark, data_dir))
+    return rollups.basin_summaries(summaries(spark, data_dir, written=False))
 
 
 def portfolio_risk_posture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.forecast_validation(summaries(spark, data_dir))
+    return rollups.forecast_validation(summaries(spark, data_dir, written=False))
 
 
 def basin_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
