@@ -61,3 +61,18 @@ def test_retrieval_matches_brute_force(spark, common_docs):
         assert [d for _, d, _ in rows] == [d for d, _ in want[qid]], qid
         for (_, _, s), (_, ws) in zip(rows, want[qid]):
             assert math.isclose(s, ws, rel_tol=1e-9)
+
+
+def test_retrieval_with_large_classes_matches_brute_force(spark):
+    # many documents with identical common words form one large class
+    docs = [(i, f"Well W{i} basin kestrel risk low category normal {'alpha' if i % 9 == 0 else ''}")
+            for i in range(300)]
+    questions = [(1, "kestrel risk"), (2, "alpha risk"), (3, "normal w17 w250")]
+    ddf = spark.createDataFrame(docs, "doc_id long, text string")
+    qdf = spark.createDataFrame(questions, "question_id long, question string")
+    stops = retrieval.stop_words()
+    got = {}
+    for r in retrieval.retrieve(ddf, qdf, stops=stops, common_docs=20).collect():
+        got.setdefault(r.question_id, []).append((r.rank, r.doc_id))
+    want = _brute_force(docs, questions, set(stops))
+    assert {q: [d for _, d in sorted(v)] for q, v in got.items()} == {q: [d for d, _ in v] for q, v in want.items()}

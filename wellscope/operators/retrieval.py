@@ -22,6 +22,16 @@ from pyspark.sql import functions as F
 from wellscope.functions.numeric import round_half_up
 
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
+
+
+def sorted_sum(values: Column) -> Column:
+    """Sum of the grouped values in ascending order.
+
+    Floating-point sums depend on the order of their terms; summing sorted
+    values makes groups with the same multiset of values produce the same
+    bits, so equal scores tie exactly and fall to the smaller id.
+    """
+    return F.aggregate(F.array_sort(F.collect_list(values)), F.lit(0.0), lambda acc, x: acc + x)
 TOP_DOCUMENTS = 5
 
 
@@ -98,7 +108,7 @@ def corpus_index(docs: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFram
     df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weighted = postings.join(df, "term").withColumn(
         "idf", F.log((1.0 + big_n) / (1.0 + F.col("df"))) + 1.0)
-    norms = weighted.groupBy("doc_id").agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("norm2"))
+    norms = weighted.groupBy("doc_id").agg(sorted_sum((F.col("tf") * F.col("idf")) ** 2).alias("norm2"))
     return weighted, norms, n_docs
 
 
@@ -119,7 +129,7 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
     dfs = weighted.select("term", "df").distinct()
     q = q_terms.join(dfs, "term", "left").withColumn(
         "idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
-    qn = q.groupBy("question_id").agg(F.sum((F.col("tf") * F.col("idf")) ** 2).alias("qnorm2"))
+    qn = q.groupBy("question_id").agg(sorted_sum((F.col("tf") * F.col("idf")) ** 2).alias("qnorm2"))
     q_rows = q.join(qn, "question_id").select(
         F.lit("question").alias("source"), F.col("question_id").alias("id"), "term", "tf", "idf",
         (F.col("tf") * F.col("idf") / F.sqrt("qnorm2")).alias("weight"))
@@ -130,6 +140,9 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
 # document by document (see ``retrieve``).
 COMMON_TERM_DOCS = 1000
 
+# Hash buckets per document class when ranking a class's members by norm.
+CLASS_BUCKETS = 64
+
 
 def _bag_terms(questions: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame]:
     """(question -> bag id, distinct bags as (bag_id, term, tf))."""
@@ -172,7 +185,7 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     dfs = weighted.select("term", "df").distinct()
     q = bag_terms.join(dfs, "term", "left").withColumn(
         "q_idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
-    qn = q.groupBy("bag_id").agg(F.sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
+    qn = q.groupBy("bag_id").agg(sorted_sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
     q = q.where(F.col("df").isNotNull())
     rare_q = q.where(F.col("df") <= common_docs)
     common_q = q.where(F.col("df") > common_docs)
@@ -185,8 +198,8 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     shared = (cand.join(q.select("bag_id", "term", "q_tf", "q_idf"), "bag_id")
               .join(post.select("doc_id", "term", "tf", "idf"), ["doc_id", "term"]))
     exact = shared.groupBy("bag_id", "doc_id").agg(
-        F.sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
-        F.sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj"))
+        sorted_sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
+        sorted_sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj"))
     exact = exact.join(norms, "doc_id").select("bag_id", "doc_id", (F.col("norm2") + F.col("adj")).alias("n2"),
                                                "dot")
 
@@ -194,18 +207,29 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     sig = (post.where(F.col("df") > common_docs).groupBy("doc_id")
            .agg(F.array_sort(F.collect_list(F.struct("term", "tf", "idf"))).alias("sig")))
     sig = sig.withColumn("class_id", F.sha2(F.to_json("sig"), 256))
-    members = sig.join(norms, "doc_id").select(
-        "class_id", "doc_id", "norm2",
-        F.row_number().over(Window.partitionBy("class_id").orderBy("norm2", "doc_id")).alias("pos"))
+    doc_class = sig.select("doc_id", "class_id")
     class_terms = (sig.dropDuplicates(["class_id"]).select("class_id", F.explode("sig").alias("s"))
                    .select("class_id", F.col("s.term").alias("term"), F.col("s.tf").alias("tf"),
                            F.col("s.idf").alias("idf")))
     per_class = (common_q.select("bag_id", "term", "q_tf", "q_idf").join(class_terms, "term")
                  .groupBy("bag_id", "class_id").agg(
-                     F.sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
-                     F.sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj")))
-    taken = (cand.join(members.select("doc_id", "class_id"), "doc_id")
+                     sorted_sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
+                     sorted_sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj")))
+    taken = (cand.join(doc_class, "doc_id")
              .groupBy("bag_id", "class_id").agg(F.count(F.lit(1)).alias("_taken")))
+    # A class can hold a large share of the corpus; only its first ``depth``
+    # members by norm are ever needed. They are found per (class, hash
+    # bucket) first, so no task sorts a whole large class.
+    depth = k + int(taken.agg(F.coalesce(F.max("_taken"), F.lit(0))).first()[0])
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BUCKETS))
+    ranked_members = (doc_class.join(norms, "doc_id").withColumn("_bucket", bucket)
+                      .withColumn("_p", F.row_number().over(
+                          Window.partitionBy("class_id", "_bucket").orderBy("norm2", "doc_id")))
+                      .where(F.col("_p") <= depth))
+    members = ranked_members.select(
+        "class_id", "doc_id", "norm2",
+        F.row_number().over(Window.partitionBy("class_id").orderBy("norm2", "doc_id")).alias("pos")) \
+        .where(F.col("pos") <= depth)
     wanted = (per_class.join(taken, ["bag_id", "class_id"], "left")
               .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_taken", F.lit(0)).cast("int")))))
     common_only = (wanted.join(members, ["class_id", "pos"])
