@@ -218,18 +218,20 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     taken = (cand.join(doc_class, "doc_id")
              .groupBy("bag_id", "class_id").agg(F.count(F.lit(1)).alias("_taken")))
     # A class can hold a large share of the corpus; only its first ``depth``
-    # members by norm are ever needed. They are found per (class, hash
-    # bucket) first, so no task sorts a whole large class.
-    depth = k + int(taken.agg(F.coalesce(F.max("_taken"), F.lit(0))).first()[0])
+    # members by norm are ever needed (k plus the most candidates any bag
+    # has in it). They are found per (class, hash bucket) first, so no task
+    # sorts a whole large class.
+    depth = (per_class.select("bag_id", "class_id").join(taken, ["bag_id", "class_id"], "left")
+             .groupBy("class_id").agg((F.lit(k) + F.coalesce(F.max("_taken"), F.lit(0))).alias("_depth")))
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BUCKETS))
-    ranked_members = (doc_class.join(norms, "doc_id").withColumn("_bucket", bucket)
+    ranked_members = (doc_class.join(depth, "class_id").join(norms, "doc_id").withColumn("_bucket", bucket)
                       .withColumn("_p", F.row_number().over(
                           Window.partitionBy("class_id", "_bucket").orderBy("norm2", "doc_id")))
-                      .where(F.col("_p") <= depth))
+                      .where(F.col("_p") <= F.col("_depth")))
     members = ranked_members.select(
-        "class_id", "doc_id", "norm2",
+        "class_id", "doc_id", "norm2", "_depth",
         F.row_number().over(Window.partitionBy("class_id").orderBy("norm2", "doc_id")).alias("pos")) \
-        .where(F.col("pos") <= depth)
+        .where(F.col("pos") <= F.col("_depth")).drop("_depth")
     wanted = (per_class.join(taken, ["bag_id", "class_id"], "left")
               .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_taken", F.lit(0)).cast("int")))))
     common_only = (wanted.join(members, ["class_id", "pos"])
