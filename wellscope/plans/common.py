@@ -15,10 +15,12 @@ from wellscope.sources.tables import read_table, stored_tables, well_attributes
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly facts (``production_history``)."""
     return read_table(spark, data_dir, "production_history")
 
 
 def attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored well with its company name resolved."""
     _, wells, operators = stored_tables(spark, data_dir)
     return well_attributes(wells, operators)
 

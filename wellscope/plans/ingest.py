@@ -37,14 +37,17 @@ def ingest_native_uploads(spark: SparkSession, data_dir: str, out_path: str | No
 
 
 def native_load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One load receipt per accepted native upload."""
     return native.load_receipts(_raw(spark, data_dir))
 
 
 def normalize_operator_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical company name for every raw spelling in the uploads."""
     return native.operator_spellings(_raw(spark, data_dir)).select("raw_name", "normalized_name")
 
 
 def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw company spelling linked to a stored company, or left unmatched."""
     return native.match_operators(native.operator_spellings(_raw(spark, data_dir)),
                                   read_table(spark, data_dir, "operators"))
 

@@ -12,42 +12,52 @@ from wellscope.sources.tables import read_table
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row portfolio health, leakage, scores, risk bands and top leakers."""
     return rollups.portfolio_summary(summaries(spark, data_dir))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells in the low, medium and high risk bands."""
     return rollups.risk_distribution(summaries(spark, data_dir, written=False))
 
 
 def operator_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company wells, flagged wells, leakage, mean risk and efficiency."""
     return rollups.operator_risk(summaries(spark, data_dir, written=False))
 
 
 def basin_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basin wells, flagged wells, leakage, mean risk and stability."""
     return rollups.basin_summaries(summaries(spark, data_dir, written=False))
 
 
 def portfolio_risk_posture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elevated or controlled risk posture with the annual revenue exposure."""
     return rollups.portfolio_risk_posture(portfolio_summary(spark, data_dir))
 
 
 def production_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged-well count and the ids of wells at high risk."""
     return rollups.production_monitoring(summaries(spark, data_dir))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and thirty-day revenue at risk and its five largest sources."""
     return rollups.revenue_at_risk(summaries(spark, data_dir))
 
 
 def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells per chosen decline model with portfolio confidence figures."""
     return rollups.forecast_validation(summaries(spark, data_dir, written=False))
 
 
 def basin_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basin with most leakage and the most stable basin."""
     return rollups.basin_benchmark(basin_summaries(spark, data_dir))
 
 
 def operator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riskiest company and the most efficient company."""
     return rollups.operator_comparison(operator_risk(spark, data_dir))
 
 
@@ -63,10 +73,12 @@ def lookup_operator(spark: SparkSession, data_dir: str, name: str | None = None)
 
 
 def basin_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basin by metric grid (risk, leakage in hundreds, stability) for a heat map."""
     return rollups.basin_metric_matrix(basin_summaries(spark, data_dir))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row executive brief with headline, takeaways, actions and exposure."""
     from wellscope.operators.briefing import executive_summary as brief
     s = summaries(spark, data_dir)
     return brief(rollups.portfolio_summary(s), s)

@@ -23,22 +23,27 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's answer rule and basin scope."""
     return _classified(spark, data_dir)
 
 
 def answer_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five riskiest wells in scope for each highest-risk question."""
     return qa.answer_highest_risk(_classified(spark, data_dir), summaries(spark, data_dir))
 
 
 def answer_operator_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three companies with most leakage in scope per exposure question."""
     return qa.answer_operator_exposure(_classified(spark, data_dir), summaries(spark, data_dir))
 
 
 def answer_quarter_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ninety days of leakage in scope for each forecast question."""
     return qa.answer_quarter_exposure(_classified(spark, data_dir), summaries(spark, data_dir))
 
 
 def answer_best_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-return recommendations for each intervention question."""
     s = summaries(spark, data_dir)
     return qa.answer_best_roi(_classified(spark, data_dir), recommend(s), s)
 
@@ -49,18 +54,22 @@ def _documents(s: DataFrame) -> DataFrame:
 
 
 def context_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retrieval corpus: one text per well summary, then per recommendation."""
     return _documents(summaries(spark, data_dir))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term weights of the corpus and of every question."""
     return retrieval.tfidf_weights(_documents(summaries(spark, data_dir)), _questions(spark, data_dir))
 
 
 def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five context documents per question by cosine similarity."""
     return retrieval.retrieve(_documents(summaries(spark, data_dir)), _questions(spark, data_dir))
 
 
 def answer_basin_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged wells, leakage and the best document for each basin question."""
     s = summaries(spark, data_dir)
     classified = _classified(spark, data_dir)
     asked = _questions(spark, data_dir).join(

@@ -20,6 +20,7 @@ MAX_RUNS = 100_000
 
 
 def validate_analysis_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested run checked against the allowed price and threshold ranges."""
     return scenarios.validate_runs(read_table(spark, data_dir, "analysis_runs")).select(
         "run_id", "valid", "reason")
 
