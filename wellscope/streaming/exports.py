@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wellscope.operators import exports
+from wellscope.session import materialize
 
 EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -36,8 +37,10 @@ def write_export_batch(batch: DataFrame, batch_id: int, state: str) -> None:
 
     exports.file_layouts(files).where("NOT usable").select("file_id", "reason") \
         .write.mode("overwrite").parquet(out("rejected_files"))
-    exports.quality_reports(files, records).write.mode("overwrite").parquet(out("quality"))
-    exports.normalize_exports(files, records).write.mode("overwrite").parquet(out("rows"))
+    # the cleaned lines feed both outputs; write them once per batch
+    lines = materialize(exports.export_lines(files, records), "export-lines")
+    exports.quality_from_lines(lines, records).write.mode("overwrite").parquet(out("quality"))
+    exports.rows_from_lines(lines).write.mode("overwrite").parquet(out("rows"))
 
 
 def start_export_ingest(spark: SparkSession, source: str, state: str, checkpoint: str,
