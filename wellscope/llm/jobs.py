@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellscope.llm import simhash, token_counts
+from wellscope.llm import chat, line_frequency, mixing, secret_scan, simhash, token_counts
 from wellscope.sources.tables import read_table
 
 
@@ -25,3 +25,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return line_frequency.judge(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes."""
+    return mixing.mix(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))

@@ -94,10 +94,11 @@ class Words:
             closes[last] = ~space[last]
             self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
-        power, inverse = _power_tables(size)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((_BYTE_ANY_CASE if any_case else _BYTE)[self.data] * power[:size], out=sums[1:])
-        self.hashes = mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        self.hashes = self.hashes_of(self.starts, self.ends, any_case)
+
+    def hashes_of(self, starts: np.ndarray, ends: np.ndarray, any_case: bool = False) -> np.ndarray:
+        """Hashes of byte spans."""
+        return rolled((_BYTE_ANY_CASE if any_case else _BYTE)[self.data], starts, ends)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -107,6 +108,14 @@ class Words:
         return np.diff(self.first)
 
 
+def rolled(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of 64-bit ``values``: equal runs have equal hashes, wherever they stand."""
+    power, inverse = _power_tables(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
