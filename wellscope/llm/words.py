@@ -14,9 +14,13 @@ import pyarrow as pa
 
 # Text bytes handled at a time; working arrays take about 40 times as much.
 CHUNK_BYTES = 2_000_000
+CHUNK_ROWS = 1 << 15
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# White space outside ASCII, as the numbers its UTF-8 bytes make, and where such bytes can start.
+_WIDE_SPACE = np.array([int.from_bytes(chr(x).encode()) for x in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+_WIDE_START = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _BYTE = np.random.Generator(np.random.PCG64(20)).integers(0, 2**64, 256, np.uint64)
 _BYTE_ANY_CASE = _BYTE.copy()
 _BYTE_ANY_CASE[65:91] = _BYTE[97:123]
@@ -41,12 +45,12 @@ def column_of(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def byte_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Cut a column into runs of rows of about ``limit`` bytes (one row at least)."""
+    """Cut a column into runs of rows of about ``limit`` bytes (one row at least, CHUNK_ROWS at most)."""
     ends = offsets_of(texts)[1:]
     start = 0
     while start < len(texts):
         base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + limit, "right")))
+        stop = min(start + CHUNK_ROWS, max(start + 1, int(np.searchsorted(ends, base + limit, "right"))))
         yield texts.slice(start, stop - start)
         start = stop
 
@@ -67,6 +71,17 @@ def bytes_of(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
 
 
+def wide_space_ends(data: np.ndarray) -> np.ndarray:
+    """Places of the last bytes of white space outside ASCII."""
+    at = np.flatnonzero(_WIDE_START[data])
+    size = np.where(data[at] == 0xC2, 2, 3)
+    number = np.zeros(len(at), np.int64)
+    for i in range(3):
+        number = np.where(i < size, number * 256 + data[np.minimum(at + i, len(data) - 1)], number)
+    found = np.isin(number, _WIDE_SPACE)
+    return (at + size - 1)[found]
+
+
 class Words:
     """The words of a column: byte spans, hashes and the first word of each text.
 
@@ -83,6 +98,7 @@ class Words:
         if with_space:
             begins = np.zeros(size, bool)
             begins[1:] = space[1:] & ~space[:-1]
+            begins[np.minimum(wide_space_ends(self.data) + 1, size - 1)] = False
             begins[first] = True
             self.starts = np.flatnonzero(begins)
             self.ends = np.append(self.starts[1:], size) if size else self.starts
@@ -108,6 +124,12 @@ class Words:
         return np.diff(self.first)
 
 
+def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Join the runs of ``values`` that begin at ``starts``, end to end."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def rolled(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of runs of 64-bit ``values``: equal runs have equal hashes, wherever they stand."""
     power, inverse = _power_tables(len(values))
