@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wellscope.llm import chat, line_frequency, mixing, secret_scan, simhash, token_counts
+from wellscope.llm import chat, decontamination, language_model, line_frequency, mixing, secret_scan, simhash, token_counts, token_files
+from wellscope.session import work_dir
 from wellscope.sources.tables import read_table
 
+# Closes every text in token files.
+END_ID = 2
 
-def tokenizer_json(spark: SparkSession, name: str, folder: str | None = None) -> str:
+
+def tokenizer_json(name: str, folder: str | None = None) -> str:
     """A tokenizer file's content, from ``folder`` or else the folder named by TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens and bytes of every document, and whether it exceeds a context of 2,048 tokens."""
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_json(spark, "word_bpe_49k.json"))
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    return language_model.score(read_table(spark, data_dir, "documents"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_frequency.judge(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their places."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Write the token ids of documents and read them back: where each document stands, its length and a checksum."""
+    path = work_dir(docs.sparkSession, f"tokens-{uuid.uuid4().hex}")
+    token_files.write_tokens(docs, path, tokenizer_json("byte_bpe_50k.json"), END_ID)
+    return token_files.read_documents(docs.sparkSession.read.parquet(path))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the token files."""
+    return encoded_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and bytes of every document, and whether it exceeds a context of 2,048 tokens."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_json("word_bpe_49k.json"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return mixing.mix(read_table(spark, data_dir, "documents"))
