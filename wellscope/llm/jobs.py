@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellscope.llm import chat, decontamination, language_model, line_frequency, mixing, secret_scan, simhash, token_counts, token_files
+from wellscope.llm import chat, decontamination, language_model, line_frequency, mixing, repeated_runs, secret_scan, simhash, token_counts, token_files
 from wellscope.session import work_dir
 from wellscope.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(read_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that lose passages of 50 words or more to earlier documents, with the text that is left."""
+    return repeated_runs.delete_repeated_runs(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
