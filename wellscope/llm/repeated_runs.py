@@ -2,53 +2,55 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellscope.session import materialize
 
-SPACE = r"[\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
-# One place in LINE_WORDS begins a line, HASHED_WORDS of each line count, and of WINDOW successive lines one becomes a fingerprint.
+# One word in LINE_WORDS begins a line, the words at HASHED places from there count, and of WINDOW successive lines one becomes a fingerprint.
 LINE_WORDS = 4
-HASHED_WORDS = 10
+HASHED = (0, 1, 2, 4, 6, 9)
 WINDOW = 3
 
 
 def words(text: Column) -> Column:
     """Words between white space."""
-    return F.array_remove(F.split(text, SPACE), "")
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """Fingerprints of texts of ``min_words`` at least: columns id, print, at (a word's place); each print once for a text.
+    """Fingerprints of texts of ``min_words`` at least: columns id, print, at (a word's place).
 
     Passages are wrapped differently from text to text, so lines are drawn
-    anew: one begins wherever the hash of two words is a multiple of
-    LINE_WORDS, so a passage has the same lines in any text.
+    anew: one begins at each word whose hash is a multiple of LINE_WORDS, so a
+    passage has the same lines in any text.
     """
-    hashed = (docs.where(F.length("text") >= 2 * min_words - 1).select("id", words(F.col("text")).alias("words"))
-              .select("id", F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1))).alias("hashes")))
-    starts = F.filter(F.transform("hashes", lambda h, i: F.when((i == 0) | (h % LINE_WORDS == 0), i)), lambda i: i.isNotNull())
-    lines = hashed.select("id", F.size("hashes").alias("n"), "hashes", starts.alias("starts"))
-
-    def line(start: Column) -> Column:
-        pairs = F.slice("hashes", start + 1, HASHED_WORDS - 1)
-        inside = (F.col("n") >= min_words) & (start + HASHED_WORDS <= F.col("n"))
-        return F.when(inside, F.struct(F.xxhash64(pairs).alias("print"), start.alias("at")))
-
-    windows = F.sequence(F.lit(1), F.greatest(F.size("lines") + 1 - WINDOW, F.lit(1)))
-    least = F.sort_array(F.transform(windows, lambda i: F.array_min(F.slice("lines", i, WINDOW))))
-    once = F.filter("least", lambda x, i: x.isNotNull() & ((i == 0) | ~x["print"].eqNullSafe(F.get("least", i - 1)["print"])))
-    return (lines.select("id", F.transform("starts", line).alias("lines")).select("id", least.alias("least"))
-            .select("id", F.explode_outer(once).alias("x")).where("x is not null").select("id", "x.print", "x.at"))
+    starts = F.filter(F.transform("words", lambda word, i: F.when((i == 0) | (F.xxhash64(word) % LINE_WORDS == 0), i)), lambda i: i.isNotNull())
+    enough = F.col("n") >= min_words
+    prints = F.transform("starts", lambda at: F.when(enough & (at + HASHED[-1] < F.col("n")), F.xxhash64(*[F.get("words", at + i) for i in HASHED])))
+    least = F.transform("prints", lambda x, i: F.least(x, *[F.get("prints", i + k) for k in range(1, WINDOW)]))
+    chosen = F.filter(F.arrays_zip(F.col("starts").alias("at"), F.col("prints").alias("print"), F.col("least").alias("least")),
+                      lambda x, i: reduce(or_, [x["print"] == F.coalesce(F.get("least", i - k), F.lit(0)) for k in range(WINDOW)]))
+    return (docs.where(F.length("text") >= 2 * min_words - 1).select("id", words(F.col("text")).alias("words"))
+            .select("id", F.size("words").alias("n"), "words", starts.alias("starts")).select("id", "starts", prints.alias("prints"))
+            .select("id", "starts", "prints", least.alias("least")).select("id", F.explode_outer(chosen).alias("x"))
+            .where("x is not null").select("id", "x.print", "x.at"))
 
 
 def differing_places(shift: Column) -> Column:
-    """Places where ``words`` differ from ``first_words`` moved by ``shift``, with the bounds of what both cover."""
+    """Places where ``words`` differ from ``first_words`` moved by ``shift``, with the bounds of what both cover.
+
+    ``first_words`` is null for equal texts.
+    """
     start, end = F.greatest(shift, F.lit(0)), F.least(F.size("words"), F.size("first_words") + shift)
     differ = F.filter(F.sequence(start, end - 1), lambda i: F.get("words", i) != F.get("first_words", i - shift))
-    return F.concat(F.array(start - 1), differ, F.array(end))
+    return F.when(F.col("first_words").isNull(), F.array(F.lit(-1), F.size("words"))).otherwise(F.concat(F.array(start - 1), differ, F.array(end)))
 
 
 def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50) -> DataFrame:
@@ -69,12 +71,13 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                                           F.count("*").alias("n"), F.count("id").alias("named"))
               .where("first_id < last_id or n > named and named > 0").select("print", "first_id", "first_at"))
     matches = (prints.join(shared, "print").where(~F.col("id").eqNullSafe(F.col("first_id")))
-               .select("id", "first_id", (F.col("at") - F.col("first_at")).alias("shift")).distinct()
-               .groupBy("id", "first_id").agg(F.collect_list("shift").alias("shifts")))
+               .groupBy("id", "first_id", "print").agg(F.min(F.col("at") - F.col("first_at")).alias("shift"))
+               .groupBy("id", "first_id").agg(F.collect_set("shift").alias("shifts")))
     matches = materialize(matches, "matches").withColumnRenamed("id", "later_id")
     first = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
     compared = (matches.join(texts, F.col("id").eqNullSafe(F.col("later_id"))).join(first, "first_id")
-                .select("id", "first_id", "shifts", words(F.col("text")).alias("words"), words(F.col("first_text")).alias("first_words"))
+                .select("id", "first_id", "shifts", words(F.col("text")).alias("words"),
+                        words(F.when(F.col("text") != F.col("first_text"), F.col("first_text"))).alias("first_words"))
                 .select("id", "first_id", F.transform("shifts", lambda shift: differing_places(shift)).alias("bounds")))
     runs = F.transform("bounds", lambda b: F.filter(
         F.zip_with(b, F.slice(b, 2, F.size(b)), lambda x, y: F.struct((x + 1).alias("start"), y.alias("end"))),
