@@ -90,3 +90,8 @@ def test_model_choice_and_fallback(spark):
         r = got[wid]
         assert (r.model_name, r.qi, r.di, r.b, r.r2, r.fitted) == ("fallback", peak, 0.05, 0.9, 0.0, False)
         assert r.message
+
+
+def test_constant_production_explains_no_variance():
+    fits = D.fit_oil_arrays([[123.45] * 7]).iloc[0]
+    assert [fits[x] for x in ("hyp_r2", "exp_r2", "har_r2")] == [0, 0, 0]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
 from wellscope.operators import exports, native
 from wellscope.sources import store
+from wellscope.sources.reports import read_intervention_csv, write_intervention_csv
+from wellscope.sources.tables import read_table
 from wellscope.sources.uploads import read_export_csv, read_native_csv
 
 
@@ -58,14 +59,14 @@ def test_replace_and_split_dataset(spark, tmp_path):
        "water_bbl double, status string, latitude double, longitude double")
     path = str(tmp_path / "store")
     store.replace_dataset(rows, path)
-    wells = {r.well_id: r for r in spark.read.parquet(os.path.join(path, "wells")).collect()}
+    wells = {r.well_id: r for r in read_table(spark, path, "wells").collect()}
     assert (wells["W1"].basin, wells["W1"].status, wells["W1"].latitude) == ("B2", "inactive", 35.0)
-    ops = spark.read.parquet(os.path.join(path, "operators"))
+    ops = read_table(spark, path, "operators")
     assert ops.count() == 2 and ops.select("operator_id").distinct().count() == 2
-    assert spark.read.parquet(os.path.join(path, "production_history")).count() == 3
+    assert read_table(spark, path, "production_history").count() == 3
     # a second replace leaves only the new content
     store.replace_dataset(rows.where(F.col("well_id") == "W2"), path)
-    assert spark.read.parquet(os.path.join(path, "wells")).count() == 1
+    assert read_table(spark, path, "wells").count() == 1
 
 
 def test_read_dataset_falls_back_when_empty(spark, tmp_path):
@@ -80,3 +81,31 @@ def test_read_dataset_falls_back_when_empty(spark, tmp_path):
     store.replace_dataset(rows, path)
     back = store.read_dataset(spark, path, fallback)
     assert [r.well_id for r in back.collect()] == ["W1"] and "operator_name" in back.columns
+
+
+def test_jobs_read_the_store_that_was_written(spark, sf0001, tmp_path):
+    from wellscope.plans.ingest import upsert_production_history
+    from wellscope.plans.stored import latest_well_state
+
+    path = str(tmp_path / "store")
+    merged = upsert_production_history(spark, sf0001, path)
+    assert read_table(spark, path, "production_history").count() == merged.count() > read_table(spark, sf0001, "production_history").count()
+    newest = merged.groupBy("well_id").agg(F.max("production_date").alias("newest"))
+    assert latest_well_state(spark, path).count() == newest.count()
+
+
+def test_store_can_be_replaced_from_itself(spark, sf0001, tmp_path):
+    path = str(tmp_path / "store")
+    rows = store.read_dataset(spark, sf0001)
+    store.replace_dataset(rows, path)
+    wells = read_table(spark, path, "wells").count()
+    store.replace_dataset(store.read_dataset(spark, path).where("well_id > 'M'"), path)
+    assert 0 < read_table(spark, path, "wells").count() < wells
+
+
+def test_report_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
+    values = [" W1 ", 'say "so"', "two\nlines", "a, b", " "]
+    rows = spark.createDataFrame([(*values, 5.0)], "well_id string, priority string, category string, rationale string, "
+                                                   "suggested_next_step string, risk_score double")
+    write_intervention_csv(rows, str(tmp_path / "report"))
+    assert list(read_intervention_csv(spark, str(tmp_path / "report")).first()) == values

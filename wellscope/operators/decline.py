@@ -155,7 +155,8 @@ def _r2(y: np.ndarray, m: np.ndarray, sse: np.ndarray) -> np.ndarray:
     cnt = m.sum(axis=1)
     mean = (y * m).sum(axis=1) / cnt
     dev = (y - mean[:, None]) * m
-    sst = (dev * dev).sum(axis=1)
+    constant = np.where(m > 0, y, -np.inf).max(axis=1) == np.where(m > 0, y, np.inf).min(axis=1)
+    sst = np.where(constant, 0.0, (dev * dev).sum(axis=1))  # the mean of equal values may be off by rounding
     with np.errstate(divide="ignore", invalid="ignore"):
         r2 = np.where(sst > 0, 1.0 - sse / np.where(sst > 0, sst, 1.0),
                       np.where(sse <= 1e-9, 1.0, 0.0))

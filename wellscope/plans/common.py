@@ -57,5 +57,7 @@ def summaries(spark: SparkSession, data_dir: str, oil_price: float = DEFAULT_OIL
     Plans that use it once pass ``written=False`` and stay a single job.
     """
     from wellscope.session import materialize
+    if not (0 < oil_price <= 300 and 0 < threshold < 0.9):
+        raise ValueError("the oil price must be above 0 and at most 300, the threshold above 0 and below 0.9")
     frame = scored(spark, data_dir, oil_price, threshold).select(*summary_columns())
     return materialize(frame, "well_summaries") if written else frame

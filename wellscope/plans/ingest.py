@@ -98,7 +98,7 @@ def upsert_production_history(spark: SparkSession, data_dir: str, out_path: str
     facts = merged.select(F.xxhash64("well_id", "production_date").alias("id"), "well_id",
                           "production_date", "oil_bbl", "gas_mcf", "water_bbl")
     store.write_dataset(all_ops, all_wells, facts, path)
-    return spark.read.parquet(os.path.join(path, "production_history")).select(
+    return read_table(spark, path, "production_history").select(
         "well_id", "production_date", "oil_bbl", "gas_mcf", "water_bbl")
 
 
@@ -109,8 +109,8 @@ def replace_stored_dataset(spark: SparkSession, data_dir: str, out_path: str | N
     rows = native.clean_native_uploads(raw)
     latest = rows.agg(F.max("upload_id")).first()[0]
     store.replace_dataset(rows.where(F.col("upload_id") == F.lit(latest)).drop("upload_id"), path)
-    wells = spark.read.parquet(os.path.join(path, "wells"))
-    ops = spark.read.parquet(os.path.join(path, "operators"))
+    wells = read_table(spark, path, "wells")
+    ops = read_table(spark, path, "operators")
     return wells.join(ops.select("operator_id", F.col("name").alias("operator_name")), "operator_id").select(
         "well_id", "api_number", "operator_name", "basin", "formation", "county", "state", "status",
         "latitude", "longitude", "data_quality_score")

@@ -140,7 +140,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
             .otherwise(F.lit("rule")))
     return (classified.join(texts, "question_id", "left").join(context, "question_id", "left")
             .select("question_id", answer.alias("answer"),
-                    F.when(F.col("branch") == "invalid", F.lit(0.0))
+                    F.when(mode.isin("invalid", "no_match"), F.lit(0.0))
                     .otherwise(F.coalesce(F.col("_conf"), F.lit(35.0))).alias("confidence_score"),
                     F.coalesce(F.transform("_ctx", lambda x: x["text"]), F.array().cast("array<string>"))
                     .alias("retrieved_context"),

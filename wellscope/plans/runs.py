@@ -12,7 +12,7 @@ from wellscope.operators import scenarios
 from wellscope.operators.scoring import score_wells, well_models
 from wellscope.plans.common import attributes, history, summaries
 from wellscope.session import materialize, work_dir
-from wellscope.sources.reports import write_intervention_csv
+from wellscope.sources.reports import read_intervention_csv, write_intervention_csv
 from wellscope.sources.tables import read_table
 
 # Requested runs per job; a request table larger than this is refused.
@@ -55,8 +55,7 @@ def intervention_report_csv(spark: SparkSession, data_dir: str, out_path: str |
     recs = recommendations(s).join(s.select("well_id", "risk_score"), "well_id")
     path = out_path or work_dir(spark, f"intervention-report-{uuid.uuid4().hex}")
     write_intervention_csv(recs, path)
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).csv(path))
+    return read_intervention_csv(spark, path)
 
 
 # DuckDB SQL stating what ``validate_analysis_runs`` returns.

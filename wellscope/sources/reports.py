@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["well_id", "priority", "category", "rationale", "suggested_next_step"]
@@ -18,4 +18,11 @@ def write_intervention_csv(recommendations: DataFrame, path: str) -> None:
     (recommendations.orderBy(F.desc("risk_score"), "well_id").select(*REPORT_COLUMNS)
      .coalesce(1).write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def read_intervention_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The report with every value as it was written."""
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
