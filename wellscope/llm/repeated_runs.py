@@ -71,7 +71,8 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                                           F.count("*").alias("n"), F.count("id").alias("named"))
               .where("first_id < last_id or n > named and named > 0").select("print", "first_id", "first_at"))
     matches = (prints.join(shared, "print").where(~F.col("id").eqNullSafe(F.col("first_id")))
-               .groupBy("id", "first_id", "print").agg(F.min(F.col("at") - F.col("first_at")).alias("shift"))
+               # Grouped by another form of the print, so that Spark deals rows anew and can split a frequent print in the join.
+               .groupBy("id", "first_id", F.bitwise_not("print").alias("key")).agg(F.min(F.col("at") - F.col("first_at")).alias("shift"))
                .groupBy("id", "first_id").agg(F.collect_set("shift").alias("shifts")))
     matches = materialize(matches, "matches").withColumnRenamed("id", "later_id")
     first = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
