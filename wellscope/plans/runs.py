@@ -15,9 +15,6 @@ from wellscope.session import materialize, work_dir
 from wellscope.sources.reports import read_intervention_csv, write_intervention_csv
 from wellscope.sources.tables import read_table
 
-# Requested runs per job; a request table larger than this is refused.
-MAX_RUNS = 100_000
-
 
 def validate_analysis_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested run checked against the allowed price and threshold ranges."""
@@ -34,18 +31,9 @@ def scenario_portfolio_summary(spark: SparkSession, data_dir: str, out_path: str
     path = out_path or work_dir(spark, f"scenarios-{uuid.uuid4().hex}")
     checked.where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
         os.path.join(path, "rejected_runs"))
-    valid = checked.where("valid").select("run_id", "oil_price", "threshold").limit(MAX_RUNS + 1).collect()
-    if len(valid) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} analysis runs in one request")
     models = materialize(score_wells(well_models(history(spark, data_dir)), attributes(spark, data_dir))
                          .select("gap", "expected_last", "latest_oil", "status", "risk_score"), "scenario-wells")
-    runs = [(r["run_id"], r["oil_price"], r["threshold"]) for r in valid]
-    if not runs:
-        return spark.createDataFrame([], "run_id bigint, oil_price double, threshold double, "
-                                         "well_count bigint, flagged_wells bigint, daily_revenue_leakage double, "
-                                         "health_score double, portfolio_risk_score double, "
-                                         "recommendation_count bigint")
-    return scenarios.scenario_summaries(models, runs)
+    return scenarios.scenario_summaries(models, checked.where("valid").select("run_id", "oil_price", "threshold"))
 
 
 def intervention_report_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
