@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from wellscope.operators.questions import classify_questions
 
-BASINS = ["Kestrel Trough", "Pallid Arch", "Kestrel", "Ochre Platform"]
+BASINS = ["Kestrel Trough", "Pallid Arch", "Kestrel", "Ochre Platform", "", None, "-Rim (N.)", *[f"Field {i}" for i in range(6000)]]
 
 
 def test_routing_and_scope(spark):
@@ -20,9 +20,13 @@ def test_routing_and_scope(spark):
         (9, "status of kestrelville and pallid arch"),
         (10, "Trends for kestrel trough vs pallid arch"),
         (11, "How is ochre  platform doing?"),
+        (12, "And field 5999?"),
+        (13, "Status of -rim (n.) now"),
+        (14, "Status of x-rim (n.)"),
     ], "question_id bigint, question string")
+    basins = spark.createDataFrame([(x,) for x in BASINS], "basin string")
     got = {r.question_id: (r.valid, r.branch, r.scope_basin)
-           for r in classify_questions(qs, BASINS).collect()}
+           for r in classify_questions(qs, basins).collect()}
     assert got[1] == (True, "highest_risk", "Kestrel Trough")
     assert got[2] == (True, "operator_exposure", "Pallid Arch")
     assert got[3] == (True, "quarter_exposure", None)
@@ -34,3 +38,6 @@ def test_routing_and_scope(spark):
     assert got[8] == (False, "invalid", None)
     assert got[9] == (True, "basin_status", "Pallid Arch")  # "kestrel" needs a word boundary
     assert got[10] == (True, "basin_status", "Kestrel Trough")  # earliest, longest name
+    assert got[12] == (True, "basin_status", "Field 5999")
+    assert got[13] == (True, "basin_status", "-Rim (N.)")
+    assert got[14] == (True, "retrieval", None)

@@ -9,8 +9,6 @@ not with their product.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,49 +19,43 @@ MIN_QUESTION_CHARS = 3
 MAX_QUESTION_CHARS = 500
 ALL_SCOPE = "\u0000all"
 
-# Basin names a question may name; beyond this the scope pattern would be
-# unreasonably large for one expression.
-MAX_BASINS = 5000
+# Parts of a question that a basin name cannot cut: whole words and single other characters.
+PART = r"(?U)\w+|\W"
 
 BRANCHES = ["highest_risk", "operator_exposure", "quarter_exposure", "best_roi", "basin_status",
             "retrieval"]
 
 
-def basin_pattern(basins: list[str]) -> str:
-    """Regex matching any basin name on word boundaries, longest name first.
+def named_basins(texts: DataFrame, basins: DataFrame) -> DataFrame:
+    """The basin that each text (column q, lower-case) names first: columns q, scope_basin.
 
-    Java tries alternatives left to right, so at one position the longest
-    name wins; the leftmost position wins overall.
+    Names stand on word boundaries; of names that begin at one place the
+    longest counts. Texts are cut into phrases no longer than the longest name,
+    which are joined to the names, so any number of basins will do.
     """
-    names = sorted({b.lower() for b in basins if b}, key=lambda s: (-len(s), s))
-    if not names:
-        return r"(?!x)x"
-    return r"(?U)(?<!\w)(" + "|".join(re.escape(n) for n in names) + r")(?!\w)"
+    def parts(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(PART), F.lit(0))
+
+    names = basins.where("basin <> ''").groupBy(F.lower("basin").alias("phrase")).agg(F.min("basin").alias("scope_basin"))
+    longest = names.agg(F.max(F.size(parts("phrase")))).first()[0] or 1
 
+    def no_word(part: Column) -> Column:
+        return F.coalesce(~part.rlike(r"(?U)^\w"), F.lit(True))
 
-def distinct_basins(wells: DataFrame) -> list[str]:
-    """Distinct stored basin names (a small geographic dimension, size-checked)."""
-    basins = wells.select("basin").where(F.col("basin").isNotNull()).distinct()
-    rows = basins.limit(MAX_BASINS + 1).collect()
-    if len(rows) > MAX_BASINS:
-        raise ValueError(f"more than {MAX_BASINS} distinct basins; scope matching needs a smaller list")
-    return sorted(r["basin"] for r in rows)
+    phrases = (texts.select("q").distinct().select("q", parts("q").alias("parts"))
+               .select("q", "parts", F.explode(F.sequence(F.lit(0), F.size("parts") - 1)).alias("at"))
+               .select("q", "parts", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("parts") - F.col("at")))).alias("n"))
+               .where(no_word(F.get("parts", F.col("at") - 1)) & no_word(F.get("parts", F.col("at") + F.col("n"))))
+               .select("q", "at", "n", F.array_join(F.slice("parts", F.col("at") + 1, F.col("n")), "").alias("phrase")))
+    return phrases.join(names, "phrase").groupBy("q").agg(F.min_by("scope_basin", F.struct("at", -F.col("n"))).alias("scope_basin"))
 
 
-def classify_questions(questions: DataFrame, basins: list[str]) -> DataFrame:
-    """Route each question: ``question_id, valid, branch, scope_basin``."""
-    q = F.lower(F.col("question"))
+def classify_questions(questions: DataFrame, basins: DataFrame) -> DataFrame:
+    """Route each question: ``question_id, valid, branch, scope_basin``. ``basins`` has a column basin."""
     length = F.length("question")
-    valid = (length >= MIN_QUESTION_CHARS) & (length <= MAX_QUESTION_CHARS)
-    lower_to_name: dict[str, str] = {}
-    for b in basins:
-        lower_to_name.setdefault(b.lower(), b)
-    lookup = F.create_map(*[x for k, v in lower_to_name.items() for x in (F.lit(k), F.lit(v))]) \
-        if lower_to_name else None
-    # only valid questions (at most 500 characters) are scanned for a basin,
-    # which bounds the cost of the pattern per question
-    hit = F.when(valid, F.regexp_extract(q, basin_pattern(basins), 1))
-    scope = F.when(hit != "", lookup[hit]) if lookup is not None else F.lit(None)
+    asked = questions.select("question_id", F.lower("question").alias("q"),
+                             ((length >= MIN_QUESTION_CHARS) & (length <= MAX_QUESTION_CHARS)).alias("valid"))
+    q, valid = F.col("q"), F.col("valid")
 
     def has(*words: str) -> Column:
         out = None
@@ -77,12 +69,10 @@ def classify_questions(questions: DataFrame, basins: list[str]) -> DataFrame:
               .when(has("operator") & has("highest leakage", "exposure"), F.lit("operator_exposure"))
               .when(has("forecast", "next quarter"), F.lit("quarter_exposure"))
               .when(has("intervention", "worked"), F.lit("best_roi"))
-              .when(F.col("_scope").isNotNull(), F.lit("basin_status"))
+              .when(F.col("scope_basin").isNotNull(), F.lit("basin_status"))
               .otherwise(F.lit("retrieval")))
-    return (questions.select("question_id", "question", valid.alias("valid"),
-                             scope.cast("string").alias("_scope"))
-            .select("question_id", "valid", branch.alias("branch"),
-                    F.col("_scope").alias("scope_basin")))
+    return (asked.join(named_basins(asked.where("valid"), basins), "q", "left")
+            .select("question_id", "valid", branch.alias("branch"), "scope_basin"))
 
 
 def _scope_key(basin_col: Column) -> Column:

@@ -18,8 +18,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    basins = qa.distinct_basins(read_table(spark, data_dir, "wells"))
-    return qa.classify_questions(_questions(spark, data_dir), basins)
+    return qa.classify_questions(_questions(spark, data_dir), read_table(spark, data_dir, "wells").select("basin"))
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
