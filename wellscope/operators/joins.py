@@ -1,30 +1,17 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins of a large table with a result that was computed from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows a dimension-like side may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+from wellscope.session import materialize
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT, computed: bool = False) -> DataFrame:
-    """Join ``big`` to a side that is usually small.
+def join_computed(big: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a usually small result of a long computation.
 
-    The small side is counted first (a cheap aggregate over an already
-    narrow frame); only when it is within ``row_limit`` rows it is
-    broadcast, so the big side is never shuffled or skewed by a hot key.
-    Beyond the limit the join is left to Spark, where adaptive execution
-    splits skewed partitions. Set ``computed`` when ``small`` is derived
-    from a large input, so it is evaluated only once.
+    The result is written first, so Spark knows its bytes: below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``big`` is not
+    shuffled; beyond it, adaptive execution splits skewed partitions.
     """
-    if computed:
-        # an aggregate of the big input: write it once so the size check and
-        # the join read the same result instead of recomputing it
-        from wellscope.session import materialize
-        small = materialize(small, "join-side")
-    if small.count() <= row_limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(materialize(small, "join-side"), on, how)
