@@ -48,3 +48,21 @@ def test_documents_of_shared_lines_go_and_copies_stay(spark):
     rows += [(300 + i, "\n".join([line(30), *menu, line(5)]), "b") for i in range(20)]
     kept = {r.doc_id for r in judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect() if r.kept}
     assert kept == {i for i, _, _ in rows if i >= 100}
+
+
+def test_pages_of_mostly_shared_lines_go_and_near_copies_stay(spark):
+    rng = random.Random(3)
+
+    def line(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    pages, copies = [], []
+    for host, share in (("a", 75), ("b", 80), ("c", 85)):
+        menu = [line(share // 5) for _ in range(10)]
+        pages += [("\n".join([*menu, line(2 * (100 - share))]), host) for _ in range(40)]
+    for _ in range(20):  # 20 texts, each 10 times with another ending
+        copy = [line(20) for _ in range(10)]
+        copies += [("\n".join(["One line for all twenty", *copy, line(5)]), "d") for _ in range(10)]
+    rows = [(i, *x) for i, x in enumerate(pages + copies)]
+    found = judge(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(len(pages), len(rows)))
