@@ -25,10 +25,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    docs = keyed(docs)
-    kept = materialize(judge(docs, KEY).where("kept").select(KEY).distinct(), "good")
-    return docs.join(kept, KEY, "left_semi").drop(KEY)
+    """Documents that pass the quality rules, without the lines that many documents of their source share."""
+    others = F.struct(*[x for x in docs.columns if x != "text"]).alias(KEY)
+    return judge(docs.select(others, "source", "text"), KEY).where("kept").select(f"{KEY}.*", "text").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 from wellscope.llm.line_frequency import judge
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,3 +67,14 @@ def test_pages_of_mostly_shared_lines_go_and_near_copies_stay(spark):
     rows = [(i, *x) for i, x in enumerate(pages + copies)]
     found = judge(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)).collect()
     assert {r.doc_id for r in found if r.kept} == set(range(len(pages), len(rows)))
+
+
+def test_kept_texts_lose_their_frequent_lines(spark):
+    rng = random.Random(4)
+    own = ["\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(2)) + "\n\n" * (i % 2) for i in range(30)]
+    rows = [(i, f"Home  and News\n{x}\nhome and news\n\nAll rights reserved", i, "a") for i, x in enumerate(own)]
+    rows += [(99, f"Home and News\n{own[0]}", 99, "b"), (None, None, 0, "b"), (5, "", 0, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, source string")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(i, f"{x}\n", i, "a") for i, x in enumerate(own)} | {rows[30]}
