@@ -43,3 +43,14 @@ def test_literals_follow_names_and_constants(spark):
              "passphrase: Tr0ub4dor&3xyz # note", "the token was lost; she said: nothing = everything"]
     found = [[r.spans and [t[int(a):int(b)] for a, b in re.findall(r"literal:(\d+):(\d+)", r.spans)]] for r, t in zip(spans_of(spark, texts), texts, strict=True)]
     assert [x[0] or [] for x in found] == [["q9Zt-44kLmP0x"], ["Zx81-kkPq-7731"], ["9xQ2-LLpo7Z"], [], [], [], [], ["Tr0ub4dor&3xyz"], []]
+
+
+def test_literals_follow_subscripts_types_and_long_constants(spark):
+    pieces = [f"q9Zt-44kLmP{i:04}" for i in range(100)]
+    texts = ['accessKey = "Zx81-kkPq-7731"', 'privateKey: "Zx81-kkPq-7731"', 'config["db_pwd"] = "Zx81-kkPq-7731"', "files['db']['pwd'] = 'Zx81-kkPq-7731'",
+             'db_pwd: str = "Zx81-kkPq-7731"', 'db_pwd: Optional[dict[str, str]] | None = "Zx81-kkPq-7731"', 'note: db_pwd = "Zx81-kkPq-7731"',
+             'c["k"] = "Zx81-kkPq-7731"\nauth_pwd = c["k"]', 'db_pwd = settings["Zx81-kkPq-7731"]', 'title: str = "Zx81-kkPq-7731"  # pwd']
+    texts.append("KEY = " + " + ".join(f'"{x}"' for x in pieces) + "\ndb_pwd = KEY\n")
+    doubled = 'k0 = "Zx81-kkPq-7731"\n' + "".join(f"k{i + 1} = k{i} + k{i}\n" for i in range(200)) + "db_pwd = k200\n"
+    found = [[t[int(a):int(b)] for a, b in re.findall(r"literal:(\d+):(\d+)", r.spans)] for r, t in zip(spans_of(spark, [*texts, doubled]), [*texts, doubled], strict=True)]
+    assert found == [["Zx81-kkPq-7731"]] * 8 + [[], [], pieces, ["Zx81-kkPq-7731"]]

@@ -25,7 +25,7 @@ NAME_SCORES = {
     "access_key": 3, "private_key": 3, "credential": 3, "auth": 2,
     "file": -3, "path": -3, "url": -3, "name": -3, "length": -3, "count": -3, "type": -3, "hint": -3, "author": -3,
 }
-_SECRET_PARTS = [x for x, score in NAME_SCORES.items() if score > 0] + ["api-key", "access-key", "private-key"]
+_SECRET_PARTS = sorted({x.replace("_", "") for x, score in NAME_SCORES.items() if score > 0})
 _PLACEHOLDER = re.compile(r"example|change_?me|your[_-]|placeholder|dummy|x{4}|\*{3}|<|\$\{|%\(", re.I)
 LEAST_SCORE = 4
 
@@ -47,39 +47,99 @@ def literal_score(literal: str) -> int:
     return (kinds >= 2) + (kinds >= 3) + (len(literal) >= 16)
 
 
+def whole_name(text: str, tokens: list[tuple[str, int, int]], i: int) -> tuple[tuple[str, ...], int]:
+    """The parts of the name at token ``i``, subscripts included, and the place of the token after it."""
+    kind, start, end = tokens[i]
+    parts, i = [text[start:end]], i + 1
+    while kind == "name" and i + 2 < len(tokens) and tokens[i + 1][0] in ("name", "double", "single", "bare"):
+        if (tokens[i][0], tokens[i + 2][0]) != ("stop", "stop") or text[tokens[i][1]] + text[tokens[i + 2][1]] != "[]":
+            break
+        parts.append(text[slice(*tokens[i + 1][1:])])
+        close, i = tokens[i + 2][2], i + 3
+        if i < len(tokens) and tokens[i][:2] == ("bare", close) and text[close] == ".":
+            parts.append(text[close + 1:tokens[i][2]])
+            i += 1
+    return tuple(parts), i
+
+
+def type_before_value(text: str, tokens: list[tuple[str, int, int]], i: int) -> tuple[int, int] | None:
+    """If a type and = follow from token ``i`` on: the places of the type's last name and of the =."""
+    depth, last, expected = 0, i, True
+    for at in range(i, len(tokens)):
+        kind, start, end = tokens[at]
+        mark = text[start] if kind == "stop" else ""
+        if kind == "assign":
+            return (last, at) if not depth and not expected and text[start:end] == "=" else None
+        if mark == "[" and not expected or mark == "]" and depth:
+            depth += 1 if mark == "[" else -1
+        elif depth and mark in ("", ","):
+            continue
+        elif text[start:end] == "|":
+            expected = True
+        elif kind in ("name", "bare") and expected:
+            last, expected = at, False
+        else:
+            return None
+    return None
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a name that sounds secret.
 
     Reads source and configuration syntax as pairs of a name and a value: a
     literal, literals joined by +, or a name that had a value before, whose
-    literals are then passed on.
+    literals are then passed on. A name may have subscripts and a type.
     """
-    values: dict[str, list[tuple[int, int]]] = {}
+    values: dict[tuple[str, ...], int] = {}
+    # Each value is a list of spans and of earlier values (by number), with the highest score of a name that it has reached.
+    made: list[list[tuple[int, int] | int]] = []
+    reached: list[int] = []
     tokens = [(m.lastgroup, *m.span(m.lastgroup)) for m in _TOKEN.finditer(text)]
     found, i = set(), 0
     while i + 2 < len(tokens):
-        (kind, start, end), i = tokens[i], i + 1
-        if kind not in ("name", "double", "single") or tokens[i][0] != "assign":
+        if tokens[i][0] not in ("name", "double", "single"):
+            i += 1
+            continue
+        name, after = whole_name(text, tokens, i)
+        if after >= len(tokens) or tokens[after][0] != "assign":
+            i += 1
             continue
-        name, literals, i = text[start:end], [], i + 1
+        names, i = [name], after + 1
+        typed = type_before_value(text, tokens, i) if text[slice(*tokens[after][1:])] == ":" else None
+        if typed:  # what looks like a type may be the name itself, after a label
+            names.append(whole_name(text, tokens, typed[0])[0])
+            i = typed[1] + 1
+        value: list[tuple[int, int] | int] = []
         while i < len(tokens) and tokens[i][0] in ("name", "double", "single", "bare"):
             kind, start, end = tokens[i]
-            if i + 1 < len(tokens) and tokens[i + 1][0] == "assign" and kind != "bare":
+            name, after = whole_name(text, tokens, i)
+            if after < len(tokens) and tokens[after][0] == "assign" and kind != "bare":
                 break  # the next pair
-            literals += values.get(text[start:end], [(start, end)]) if kind == "name" else [(start, end)]
-            i += 1
+            if kind == "name" and name in values:
+                value.append(values[name])
+            elif len(name) == 1:
+                value.append((start, end))
+            i = after
             if i >= len(tokens) or tokens[i][0] != "plus":
                 break
             i += 1
-        values[name] = literals[:64]  # a name set from thousands of literals is no constant
-        score = name_score(name)
-        found.update(x for x in literals if score > 0 and score + literal_score(text[x[0]:x[1]]) >= LEAST_SCORE)
+        made.append(value)
+        reached.append(0)
+        values.update(dict.fromkeys(names, len(made) - 1))
+        score = max(name_score(x) for parts in names for x in (".".join(parts), parts[-1]))
+        waiting = [len(made) - 1]
+        while waiting:
+            at = waiting.pop()
+            if reached[at] < score:
+                reached[at] = score
+                waiting += [x for x in made[at] if isinstance(x, int)]
+                found.update(x for x in made[at] if not isinstance(x, int) and score + literal_score(text[x[0]:x[1]]) >= LEAST_SCORE)
     return sorted(found)
 
 
 def secret_spans(text: str, may_hold_hex: bool = True) -> list[tuple[int, int, int]]:
     """All spans as (start, place of the kind in KINDS, end), sorted; code points, end exclusive."""
-    lowered, spans = text.lower(), []
+    lowered, spans = text.lower().replace("_", "").replace("-", ""), []
     named = any(x in lowered for x in _SECRET_PARTS)
     if named:
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
