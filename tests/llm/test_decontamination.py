@@ -27,7 +27,7 @@ def test_leaks_equal_a_search_of_every_place(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(400)] + ["Été", "naïve"]
     items = [" ".join(rng.choice(words) for _ in range(n)) + "?" for n in (40, 25, 13, 12, 9, 7, 1)] + [None, "", "...", " ".join(["b"] * 30)]
-    items.append("Which of these " + items[0])
+    items += ["Which of these " + items[0], items[1]]
     docs = [None, "", "--", "b " * 60, "one two"]
     for _ in range(150):
         text = [rng.choice(words) for _ in range(rng.randrange(60))]
@@ -42,8 +42,7 @@ def test_leaks_equal_a_search_of_every_place(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, at int, tokens string")
     found = {(r.doc_id, r.item_id, r.first_token) for r in find_leaks(frame, bench).collect()}
     expected = {(i, j, k) for i, x in enumerate(docs) for j, y in enumerate(items) for k in plain_leaks(x, y)}
-    # An item that shares a passage with another may be named by that one alone.
-    assert {i for i, _, _ in found} == {i for i, _, _ in expected} and found <= expected
+    assert found == expected
     assert len({i for i, _, _ in found}) > 50
     clean = without_leaks(frame, bench)
     assert clean.columns == frame.columns
