@@ -7,7 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellscope.llm import chat, decontamination, language_model, line_frequency, mixing, repeated_runs, secret_scan, simhash, token_counts, token_files
+from wellscope.llm import (
+    chat,
+    clustering,
+    decontamination,
+    language_model,
+    line_frequency,
+    mixing,
+    ranked_search,
+    repeated_runs,
+    secret_scan,
+    set_join,
+    simhash,
+    token_counts,
+    token_files,
+)
 from wellscope.session import work_dir
 from wellscope.sources.tables import read_table
 
@@ -76,3 +90,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
     return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with similar shingles that every document belongs to."""
+    return set_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and its distance to the centroid."""
+    return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -87,12 +87,13 @@ class Words:
 
     ``with_space`` gives each word the white space before it, so that the spans
     cover every byte; white space at the end of a text is then a span of its own.
+    ``gaps`` says which of the 256 bytes part words.
     """
 
-    def __init__(self, texts: pa.Array, any_case: bool = False, with_space: bool = False):
+    def __init__(self, texts: pa.Array, any_case: bool = False, with_space: bool = False, gaps: np.ndarray = _SPACE):
         self.offsets, self.data = offsets_of(texts), bytes_of(texts)
         size = len(self.data)
-        space = _SPACE[self.data]
+        space = gaps[self.data]
         first = self.offsets[:-1][np.diff(self.offsets) > 0]
         last = self.offsets[1:][np.diff(self.offsets) > 0] - 1
         if with_space:
