@@ -72,3 +72,12 @@ def normalize_operator_name(col: Column) -> Column:
     upper = F.upper(strip_ws(F.coalesce(col, F.lit(""))))
     cleaned = collapse_spaces(title_case(remove_company_suffixes(upper)))
     return F.when(cleaned == "", F.lit("Unknown")).otherwise(cleaned)
+
+
+def repair_notes(repairs: list[tuple[str | Column, str, str, str]]) -> Column:
+    """One text for each kind of repair that was made, from (count, field, what was found, what was done)."""
+    notes = []
+    for count, field, found, done in repairs:
+        count = F.col(count) if isinstance(count, str) else count
+        notes.append(F.when(count > 0, F.concat(F.lit(f"{field}: "), count.cast("string"), F.lit(f" {found}, {done}"))))
+    return F.array_compact(F.array(*notes))

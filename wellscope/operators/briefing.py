@@ -10,11 +10,11 @@ from wellscope.operators.rollups import cents_sum, one_row
 GENERATED_BY = "rule-based brief"
 
 STANDING_ACTIONS = [
-    "Review flagged wells with the highest daily revenue leakage first.",
-    "Validate decline-model inputs for wells with low forecast confidence.",
-    "Track recovered volumes after each intervention against the forecast.",
+    "Plan next month's interventions from the work queue, best return first.",
+    "Complete the missing months of wells whose forecasts deserve little trust.",
+    "Compare every repaired well with its forecast three months later.",
 ]
-CRITICAL_ACTION = "Escalate the Critical-priority wells for immediate engineering review."
+CRITICAL_ACTION = "Send an engineer to each well rated Critical this week."
 
 
 def _money(c):
@@ -39,20 +39,19 @@ def executive_summary(portfolio: DataFrame, summaries: DataFrame) -> DataFrame:
     standing = [F.lit(a) for a in STANDING_ACTIONS]
     actions = F.when(F.col("_critical") > 0, F.array(F.lit(CRITICAL_ACTION), *standing)) \
         .otherwise(F.array(*standing))
+    flagged = F.col("flagged_wells")
     return p.select(
-        F.concat(F.lit("Portfolio health is "), F.format_string("%.1f", F.col("health_score")),
-                 F.lit(" with $"), _money(L), F.lit(" of daily revenue leakage.")).alias("headline"),
+        F.concat(F.lit("Shortfalls cost $"), _money(L), F.lit(" every day; the health score stands at "),
+                 F.format_string("%.1f", F.col("health_score")), F.lit(".")).alias("headline"),
         F.array(
-            F.concat(F.col("flagged_wells").cast("string"), F.lit(" of "), F.col("well_count").cast("string"),
-                     F.lit(" wells are flagged for underperformance.")),
-            F.concat(F.lit("The ten largest leakers account for $"),
-                     _money(F.coalesce(F.col("_top10"), F.lit(0.0))), F.lit(" a day, "),
-                     F.format_string("%.1f", share), F.lit("% of daily leakage.")),
-            F.concat(F.lit("Risk mix: "), dist["low"].cast("string"), F.lit(" low, "),
-                     dist["medium"].cast("string"), F.lit(" medium, "), dist["high"].cast("string"),
-                     F.lit(" high."))).alias("portfolio_takeaways"),
+            F.concat(F.lit("Repairing the ten costliest wells would stop "), F.format_string("%.1f", share),
+                     F.lit("% of the loss, $"), _money(F.coalesce(F.col("_top10"), F.lit(0.0))), F.lit(" a day.")),
+            F.concat(flagged.cast("string"), F.lit(" wells produce far less than their decline curves promise; "),
+                     (F.col("well_count") - flagged).cast("string"), F.lit(" keep to them.")),
+            F.concat(dist["high"].cast("string"), F.lit(" wells carry a high risk and "), dist["medium"].cast("string"),
+                     F.lit(" a medium one; "), dist["low"].cast("string"), F.lit(" are safe for now."))).alias("portfolio_takeaways"),
         actions.alias("recommended_actions"),
-        F.concat(F.lit("Thirty-day revenue exposure is $"), _money(F.col("monthly_revenue_leakage")),
+        F.concat(F.lit("If nothing changes, the next thirty days cost $"), _money(F.col("monthly_revenue_leakage")),
                  F.lit(".")).alias("financial_impact"),
         F.lit(GENERATED_BY).alias("generated_by"),
         F.size(actions).cast("int").alias("action_count"))

@@ -31,8 +31,8 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A semi join at well grain keeps the facts narrow; attributes are joined
     after the per-well grouping instead of onto every month.
     """
-    facts = history(spark, data_dir)
-    return facts.join(attributes(spark, data_dir).select("well_id"), "well_id", "left_semi")
+    facts, wells, operators = stored_tables(spark, data_dir)
+    return facts.join(well_attributes(wells, operators).select("well_id"), "well_id", "left_semi")
 
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def models(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored(spark: SparkSession, data_dir: str, oil_price: float = DEFAULT_OIL_PRICE,
            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Models joined to attributes and scored for a price and threshold."""
-    return score_wells(well_models(history(spark, data_dir)),
-                       attributes(spark, data_dir), oil_price, threshold)
+    facts, wells, operators = stored_tables(spark, data_dir)
+    return score_wells(well_models(facts), well_attributes(wells, operators), oil_price, threshold)
 
 
 def summaries(spark: SparkSession, data_dir: str, oil_price: float = DEFAULT_OIL_PRICE,

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellscope.operators import native
-from wellscope.session import work_dir
+from wellscope.operators import exports, native
+from wellscope.session import materialize, work_dir
 from wellscope.sources import store
-from wellscope.sources.tables import read_table
+from wellscope.sources.tables import read_table, stored_tables
+from wellscope.sources.uploads import csv_lines, native_lines
+from wellscope.sources.workbooks import workbook_lines
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +25,66 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def ingest_native_uploads(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean every accepted native upload and store the rows.
+    """Clean every accepted native upload and make the rows the stored dataset.
 
-    Rejected uploads (a required column absent) are written beside the rows
-    with the sorted list of missing columns. Returns the stored rows.
+    Where uploads hold the same well and date, the latest upload supplies the stored row. The store also keeps a receipt for each
+    accepted upload, and the missing columns of each rejected one. Returns the cleaned rows of all uploads.
     """
     raw = _raw(spark, data_dir)
-    path = out_path or _out(spark, "native-ingest")
-    native.rejected_uploads(raw).write.mode("overwrite").parquet(os.path.join(path, "rejected"))
-    rows = native.clean_native_uploads(raw)
-    rows.write.mode("overwrite").parquet(os.path.join(path, "rows"))
-    return spark.read.parquet(os.path.join(path, "rows"))
+    rows = materialize(native.clean_native_uploads(raw), "native_rows")
+    columns = [c for c in rows.columns if c not in ("well_id", "production_date")]
+    latest = rows.groupBy("well_id", "production_date").agg(F.max_by(F.struct(*columns), "upload_id").alias("row"))
+    store.replace_dataset(latest.select("well_id", "production_date", "row.*"), out_path or _out(spark, "native-ingest"),
+                          receipts=native.load_receipts(raw, rows), rejections=native.rejected_uploads(raw))
+    return rows
+
+
+def received_files(native_files: DataFrame, workbooks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean received files: the rows to store, a receipt per accepted file, and the reason for each rejected one.
+
+    Both inputs have columns file_id, received_at and content. Where files hold the same well and date, the last one received
+    supplies the row; among files received together a CSV file counts before a workbook, then the larger id.
+    """
+    lines = materialize(csv_lines(native_files, native.TEXT_COLUMNS), "csv_lines")
+    raw = native_lines(lines)
+    native_rows = materialize(native.clean_native_uploads(raw), "native_rows")
+
+    sheets = materialize(workbook_lines(workbooks), "workbook_lines")
+    broken = sheets.where("problem IS NOT NULL")
+    whole = sheets.join(broken, "file_id", "left_anti")
+    files = whole.where("line_no = 1").select("file_id", F.col("fields").alias("header"))
+    records = whole.where("line_no > 1").select("file_id", "line_no", "fields")
+    layouts = exports.file_layouts(files)
+    export_lines = materialize(exports.export_lines(files, records), "export_lines")
+    export_rows = materialize(exports.rows_from_lines(export_lines), "export_rows")
+
+    found = native_rows.withColumnRenamed("upload_id", "file_id").withColumn("source", F.lit("native")).join(
+        native_files.select("file_id", "received_at"), "file_id").unionByName(
+        export_rows.withColumn("source", F.lit("regulator")).join(workbooks.select("file_id", "received_at"), "file_id"))
+    columns = [c for c in found.columns if c not in ("well_id", "production_date")]
+    order = F.struct("received_at", F.col("source") == "native", "file_id")
+    rows = found.groupBy("well_id", "production_date").agg(F.max_by(F.struct(*columns), order).alias("row")).select("well_id", "production_date", "row.*")
+
+    receipts = native.load_receipts(raw, native_rows).withColumnRenamed("upload_id", "file_id").unionByName(
+        exports.load_receipts(export_rows, exports.quality_from_lines(export_lines, records)))
+    reasons = [(lines.where("problem IS NOT NULL"), "native", "problem"),
+               (native.rejected_uploads(raw).withColumnRenamed("upload_id", "file_id"), "native", "message"),
+               (broken, "regulator", "problem"), (layouts.where("NOT usable"), "regulator", "reason")]
+    rejections = [x.select("file_id", F.lit(source).alias("source_type"), F.col(reason).alias("reason")) for x, source, reason in reasons]
+    return materialize(rows, "received_rows"), receipts, reduce(DataFrame.unionByName, rejections)
+
+
+def load_received_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Replace the store with the content of all received files; return its history with the file behind each row.
+
+    The store also keeps the tables ``receipts`` and ``rejections``: each file is in one of them.
+    """
+    path = out_path or _out(spark, "received-store")
+    rows, receipts, rejections = received_files(
+        read_table(spark, data_dir, "native_files"), read_table(spark, data_dir, "export_workbooks").withColumnRenamed("workbook_id", "file_id"))
+    store.replace_dataset(rows, path, receipts=receipts, rejections=rejections)
+    return read_table(spark, path, "production_history").select(
+        "well_id", "production_date", "source", "file_id", "oil_bbl", "gas_mcf", "water_bbl")
 
 
 def native_load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +135,9 @@ def upsert_production_history(spark: SparkSession, data_dir: str, out_path: str
     dimensions. Returns the merged monthly history.
     """
     raw = _raw(spark, data_dir)
-    history = read_table(spark, data_dir, "production_history")
-    wells = read_table(spark, data_dir, "wells")
-    operators = read_table(spark, data_dir, "operators")
+    history, wells, operators = stored_tables(spark, data_dir)
     path = out_path or _out(spark, "upserted-store")
-    uploaded = native.clean_native_uploads(raw)
-    uploaded.write.mode("overwrite").parquet(os.path.join(path, "_uploaded"))
-    uploaded = spark.read.parquet(os.path.join(path, "_uploaded"))
+    uploaded = materialize(native.clean_native_uploads(raw), "native_rows")
     merged = store.upsert_history(history, uploaded)
     new_wells, new_ops = store.new_dimensions(uploaded, wells, operators)
     all_ops = operators.unionByName(new_ops)
@@ -106,9 +153,8 @@ def replace_stored_dataset(spark: SparkSession, data_dir: str, out_path: str | N
     """Replace the store with the latest accepted upload; return the new wells table."""
     raw = _raw(spark, data_dir)
     path = out_path or _out(spark, "replaced-store")
-    rows = native.clean_native_uploads(raw)
-    latest = rows.agg(F.max("upload_id")).first()[0]
-    store.replace_dataset(rows.where(F.col("upload_id") == F.lit(latest)).drop("upload_id"), path)
+    latest = native.upload_verdicts(raw).where("accepted").agg(F.max("upload_id")).first()[0]
+    store.replace_dataset(native.clean_native_uploads(raw.where(F.col("upload_id") == F.lit(latest))), path)
     wells = read_table(spark, path, "wells")
     ops = read_table(spark, path, "operators")
     return wells.join(ops.select("operator_id", F.col("name").alias("operator_name")), "operator_id").select(

@@ -3,12 +3,16 @@
 The store is three Parquet tables. ``production_history`` is the large one
 (one row per well and month); ``wells`` has one row per well and
 ``operators`` is a small company dimension.
+
+The tables lie in the store's folder, or in a version folder below it: the
+table ``versions`` then names each complete version, and the newest counts.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +21,42 @@ CANONICAL_COLUMNS = [
     "production_date", "oil_bbl", "gas_mcf", "water_bbl", "status", "latitude", "longitude",
 ]
 
+# Tables of a store's version; the last two only where files were loaded into it.
+STORED_TABLES = ("production_history", "wells", "operators", "receipts", "rejections")
+
 WELL_ATTRIBUTES = [
     "well_id", "api_number", "operator_name", "basin", "formation", "county", "state",
     "status", "latitude", "longitude",
 ]
 
 
+def newest_version(spark: SparkSession, data_dir: str) -> tuple[int, str | None]:
+    """Number and folder name of a store's newest version; (0, None) if it has no versions."""
+    try:
+        versions = spark.read.schema("version long, folder string").parquet(os.path.join(data_dir, "versions"))
+    except AnalysisException:
+        return 0, None
+    newest = versions.agg(F.max(F.struct("version", "folder"))).first()[0]
+    return (newest.version, newest.folder) if newest else (0, None)
+
+
+def tables_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder that holds the current tables of a store."""
+    folder = newest_version(spark, data_dir)[1]
+    return os.path.join(data_dir, folder) if folder else data_dir
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read the table ``name`` of a data folder, of its newest version if it is a store with versions."""
+    folder = tables_folder(spark, data_dir) if name in STORED_TABLES else data_dir
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(production_history, wells, operators) of a stored dataset."""
-    return (read_table(spark, data_dir, "production_history"),
-            read_table(spark, data_dir, "wells"),
-            read_table(spark, data_dir, "operators"))
+    """(production_history, wells, operators) of a stored dataset, all of one version."""
+    folder = tables_folder(spark, data_dir)
+    history, wells, operators = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in STORED_TABLES[:3])
+    return history, wells, operators
 
 
 def well_attributes(wells: DataFrame, operators: DataFrame) -> DataFrame:

@@ -1,76 +1,102 @@
-"""Reading uploaded CSV files into the raw upload and export tables.
-
-Uploaded files do not share one header: a native upload may lack optional
-columns or order them differently, and regulator exports use their own
-names. Each file's header line is found with one Spark read of the text
-(the first line of the file's first block), files are grouped by header
-layout, and each layout is read with its own header; the results are
-unioned by column name.
-
-``line_no`` is an order key within a file (increasing in file order), not
-a contiguous line number: only the order of lines matters to the cleaners,
-and numbering lines exactly would need a per-file window, i.e. one task
-per file.
+"""Reading CSV files from their bytes into the raw upload and export tables.
+
+Files do not share one header: a native upload may lack optional columns or
+order them differently, and regulator exports use their own names. So each
+file is read whole in one task, which knows its header; quoted values may
+hold commas, quotes and line breaks. All files go through one plan, however many layouts they have.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellscope.operators.native import TEXT_COLUMNS
+from wellscope.session import materialize
+
+LINES_SCHEMA = "file_id long, line_no long, fields array<string>, problem string"
+# Lines sent on to Spark at a time, and the longest value in characters.
+BATCH_LINES = 10_000
+LONGEST_VALUE = 2**31 - 1
+
+
+def file_lines(content: bytes | None, columns: list[str] | None) -> Iterator[tuple[int, list[str | None] | None, str | None]]:
+    """A file's lines as (number, cells, problem); the header is line 1, blank lines are left out.
+
+    With ``columns`` the cells follow these names, which are looked up in the
+    header without regard to case and outer white space (the first of equal names counts); else the header comes as a line.
+    """
+    try:
+        text = (content or b"").decode("utf-8-sig")
+    except UnicodeDecodeError:
+        yield 0, None, "the file is not UTF-8 text"
+        return
+    csv.field_size_limit(LONGEST_VALUE)
+    lines = (line for line in csv.reader(io.StringIO(text, newline="")) if line)
+    header = next(lines, None)
+    if header is None:
+        yield 0, None, "the file is empty"
+        return
+    if columns is None:
+        yield 1, header, None
+        places = list(range(len(header)))
+    else:
+        names = [name.strip().lower() for name in header]
+        places = [names.index(c) if c in names else sys.maxsize for c in columns]
+    number = 1
+    for number, cells in enumerate(lines, 2):
+        yield number, [cells[i] or None if i < len(cells) else None for i in places], None
+    if number == 1:
+        yield 0, None, "the file holds no data lines"
+
+
+def csv_lines(files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The lines of CSV files given as (file_id, content): file_id, line_no, fields, problem.
+
+    A file that cannot be read gives one row that tells its problem. ``columns`` is explained at ``file_lines``.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                lines = file_lines(content.as_py(), columns)
+                while rows := list(islice(lines, BATCH_LINES)):
+                    numbers, fields, problems = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([file_id] * len(rows), pa.int64()), pa.array(numbers, pa.int64()), pa.array(fields, pa.list_(pa.string())), pa.array(problems, pa.string())],
+                        names=["file_id", "line_no", "fields", "problem"])
 
-# Distinct header layouts read in one call; more than this is refused.
-MAX_LAYOUTS = 10_000
+    return files.select("file_id", "content").mapInArrow(read, LINES_SCHEMA)
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, header array<string>``: the first line of every CSV file."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"))
-    first = lines.groupBy("file_path").agg(F.min_by("value", F.struct("_block", "_order")).alias("line"))
-    cells = F.split(F.col("line"), ",", -1)
-    return first.select("file_path", F.transform(
-        cells, lambda c: F.regexp_replace(F.btrim(c), r'^"(.*)"$', "$1")).alias("header"))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _layouts(headers: DataFrame) -> list[tuple[list[str], list[str]]]:
-    grouped = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-    rows = grouped.limit(MAX_LAYOUTS + 1).collect()
-    if len(rows) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} distinct CSV header layouts")
-    return [(list(r["header"]), list(r["files"])) for r in rows]
+def native_lines(lines: DataFrame) -> DataFrame:
+    """CSV lines read with TEXT_COLUMNS, in the shape of ``native_uploads``."""
+    return lines.where("problem IS NULL").select(
+        F.col("file_id").alias("upload_id"), "line_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(TEXT_COLUMNS)])
 
 
-def _read_layout(spark: SparkSession, files: list[str]) -> DataFrame:
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", False).option("enforceSchema", False).csv(files)
-            .select("*", F.col("_metadata.file_path").alias("file_path"),
-                    F.monotonically_increasing_id().alias("line_no")))
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select(F.xxhash64("path").alias("file_id"), "path", "content")
 
 
 def read_native_csv(spark: SparkSession, path: str) -> DataFrame:
     """Native-layout CSV uploads in the shape of ``native_uploads``.
 
-    Header names are matched after trimming and lower-casing; columns a file
-    lacks are null on its every line, which is how the cleaner detects a
-    missing required column. ``upload_id`` is a hash of the file path.
+    Columns a file lacks are null on its every line, which is how the cleaner detects a
+    missing required column. ``upload_id`` is a hash of the file path. Files without data lines give no rows.
     """
-    parts = []
-    for header, files in _layouts(file_headers(spark, path)):
-        df = _read_layout(spark, files)
-        by_name = {h.strip().lower(): c for h, c in zip(header, df.columns)}
-        cols = [F.col(f"`{by_name[c]}`").cast("string").alias(c) if c in by_name
-                else F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS]
-        parts.append(df.select(F.xxhash64("file_path").alias("upload_id"), "line_no", *cols))
-    if not parts:
-        raise ValueError(f"no CSV files with a header under {path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return native_lines(csv_lines(_files(spark, path), TEXT_COLUMNS))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -79,19 +105,10 @@ def read_export_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     Every file keeps its own header; a record's ``fields`` are its cells in
     header order (empty cells null), ready for header mapping by alias.
     """
-    headers = file_headers(spark, path)
-    files = headers.select(
-        F.xxhash64("file_path").alias("file_id"),
-        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
-        F.lit("csv").alias("file_format"), F.lit(None).cast("string").alias("sheet_name"),
-        F.current_timestamp().alias("received_at"), "header")
-    parts = []
-    for header, paths in _layouts(headers):
-        df = _read_layout(spark, paths)
-        data_cols = [c for c in df.columns if c not in ("file_path", "line_no")][:len(header)]
-        cells = F.array(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")) for c in data_cols])
-        parts.append(df.select(F.xxhash64("file_path").alias("file_id"), "line_no", cells.alias("fields")))
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
-    return files, records
+    lines = materialize(csv_lines(_files(spark, path)), "csv_lines").where("problem IS NULL")
+    names = spark.read.format("binaryFile").load(path).select(
+        F.xxhash64("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    files = lines.where("line_no = 1").join(names, "file_id").select(
+        "file_id", "file_name", F.lit("csv").alias("file_format"), F.lit(None).cast("string").alias("sheet_name"),
+        F.current_timestamp().alias("received_at"), F.col("fields").alias("header"))
+    return files, lines.where("line_no > 1").select("file_id", "line_no", "fields")
