@@ -23,6 +23,10 @@ is vectorised across wells:
 3. Each well's best grid point is refined by a shrinking local grid search
    (bounds respected, the centre always kept, so the error never rises).
 
+To replay a history month by month, ``prefix_fits`` fits the curves to every
+prefix of it: running sums over the months score the same grid for all
+prefixes at once, so no month starts a fit of its own.
+
 The choice between models and the fallback rules are Spark expressions.
 """
 
@@ -58,7 +62,7 @@ MODEL_ORDER = ["hyperbolic", "exponential", "harmonic"]
 _CHUNK = 128
 _GRID_DI = 96
 _GRID_B = 40
-_LEVELS = 14
+_LEVELS = 10
 
 FIT_FIELDS = [
     ("hyp_qi", "double"), ("hyp_di", "double"), ("hyp_b", "double"),
@@ -93,62 +97,75 @@ def _to_params(u: np.ndarray, log_axes: tuple[bool, ...]) -> np.ndarray:
     return out
 
 
-def _fit_family(y: np.ndarray, m: np.ndarray, shape, lows, highs, log_axes, grid_sizes):
-    """Bounded least squares for one curve family over a chunk of wells.
+class Family:
+    """One curve family: its shape, and the grid of its parameters."""
+
+    def __init__(self, shape, lows: tuple[float, ...], highs: tuple[float, ...], log_axes: tuple[bool, ...], sizes: tuple[int, ...]):
+        self.shape, self.log_axes = shape, log_axes
+        self.low, self.high = (np.array([np.log(v) if lg else v for v, lg in zip(x, log_axes)]) for x in (lows, highs))
+        axes = [np.linspace(a, b, n) for a, b, n in zip(self.low, self.high, sizes)]
+        self.grid = np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, len(lows))
+        self.step = (self.high - self.low) / (np.array(sizes) - 1)
+
+    def curves(self, u: np.ndarray, t: np.ndarray) -> np.ndarray:
+        return self.shape(_to_params(u, self.log_axes), t)
+
+    def best_of_grid(self, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+        """The best grid point of each well: the whole grid is scored with two matrix products."""
+        shapes = self.curves(self.grid, np.arange(y.shape[1], dtype=np.float64))
+        return self.grid[_least_error(y @ shapes.T, m @ (shapes * shapes).T)]
+
+    def best_of_prefixes(self, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+        """The best grid point of each prefix of one well, from running sums over its months."""
+        shapes = self.curves(self.grid, np.arange(len(y), dtype=np.float64)).T
+        return self.grid[_least_error(np.cumsum(y[:, None] * shapes, axis=0), np.cumsum(m[:, None] * shapes * shapes, axis=0))]
+
+    def refine(self, y: np.ndarray, m: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Search ever smaller grids around ``centre``; returns the parameters, qi and the squared error of each row."""
+        t, rows, d = np.arange(y.shape[1], dtype=np.float64), np.arange(len(y)), len(self.low)
+        half = np.tile(self.step, (len(y), 1))
+        offsets = np.stack(np.meshgrid(*([np.linspace(-1.0, 1.0, 5)] * d), indexing="ij"), axis=-1).reshape(-1, d)
+        centre_idx = int(np.argmin(np.abs(offsets).sum(axis=1)))
+        for _ in range(_LEVELS):
+            cand = np.clip(centre[:, None, :] + offsets[None, :, :] * half[:, None, :], self.low, self.high)
+            s = self.curves(cand, t[None, None, :])   # (rows, candidates, months)
+            num, den = (s @ y[:, :, None])[..., 0], ((s * s) @ m[:, :, None])[..., 0]
+            q = np.clip(num / den, QI_MIN, QI_MAX)
+            # the error without its constant part, which all candidates share
+            err = q * q * den - 2.0 * q * num
+            pick = np.argmin(err, axis=1)
+            # keep the centre on exact ties so the search never drifts uphill
+            pick = np.where(err[rows, centre_idx] <= err[rows, pick], centre_idx, pick)
+            interior = np.all(np.abs(offsets[pick]) < 1.0, axis=1)
+            centre = cand[rows, pick]
+            half = np.where(interior[:, None], half * 0.5, half)
+        s = self.curves(centre, t[None, :])
+        q = np.clip((s * y).sum(axis=1) / (s * s * m).sum(axis=1), QI_MIN, QI_MAX)
+        resid = (y - q[:, None] * s) * m
+        return _to_params(centre, self.log_axes), q, (resid * resid).sum(axis=1)
+
+
+def _least_error(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """The column with the least squared error in each row, given sums of ``y*f`` and ``f*f``; a row without months takes any."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        qi = np.clip(num / den, QI_MIN, QI_MAX)
+    return np.argmin(qi * qi * den - 2.0 * qi * num, axis=1)
 
-    ``y`` (W, T) oil with non-fitted rows zeroed, ``m`` (W, T) 0/1 mask of
-    fitted rows. Returns (params (W, d), qi (W,), sse (W,)).
-    """
-    w_count, t_len = y.shape
-    t = np.arange(t_len, dtype=np.float64)
-    lo = np.array([np.log(v) if lg else v for v, lg in zip(lows, log_axes)])
-    hi = np.array([np.log(v) if lg else v for v, lg in zip(highs, log_axes)])
-    d = len(lows)
-
-    # 1. global grid, scored with matrix products
-    axes = [np.linspace(lo[i], hi[i], grid_sizes[i]) for i in range(d)]
-    grid_u = np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, d)
-    shapes = shape(_to_params(grid_u, log_axes), t)              # (G, T)
-    num = y @ shapes.T                                            # (W, G)
-    den = m @ (shapes * shapes).T
-    qi = np.clip(num / den, QI_MIN, QI_MAX)
-    yy = (y * y).sum(axis=1, keepdims=True)
-    sse = yy - 2.0 * qi * num + qi * qi * den
-    best = np.argmin(sse, axis=1)
-    centre = grid_u[best]                                         # (W, d)
-    step = np.array([(hi[i] - lo[i]) / max(grid_sizes[i] - 1, 1) for i in range(d)])
-    half = np.tile(step, (w_count, 1))
-
-    # 2. shrinking local grid around each well's best point
-    k = 5
-    offs_1d = np.linspace(-1.0, 1.0, k)
-    offsets = np.stack(np.meshgrid(*([offs_1d] * d), indexing="ij"), axis=-1).reshape(-1, d)
-    centre_idx = int(np.argmin(np.abs(offsets).sum(axis=1)))
-    for _ in range(_LEVELS):
-        cand = np.clip(centre[:, None, :] + offsets[None, :, :] * half[:, None, :], lo, hi)
-        s = shape(_to_params(cand, log_axes), t[None, None, :])   # (W, K, T)
-        num = np.einsum("wkt,wt->wk", s, y)
-        den = np.einsum("wkt,wkt,wt->wk", s, s, m)
-        q = np.clip(num / den, QI_MIN, QI_MAX)
-        # squared error from the sums already at hand; the final error of
-        # the chosen parameters is recomputed directly below
-        err = yy - 2.0 * q * num + q * q * den
-        pick = np.argmin(err, axis=1)
-        rows = np.arange(w_count)
-        # keep the centre on exact ties so the search never drifts uphill
-        tie = err[rows, centre_idx] <= err[rows, pick]
-        pick = np.where(tie, centre_idx, pick)
-        interior = np.all(np.abs(offsets[pick]) < 1.0, axis=1)
-        centre = cand[rows, pick]
-        half = np.where(interior[:, None], half * 0.5, half)
-
-    params = _to_params(centre, log_axes)
-    s = shape(params, t[None, :])
-    num = (s * y).sum(axis=1)
-    den = (s * s * m).sum(axis=1)
-    q = np.clip(num / den, QI_MIN, QI_MAX)
-    resid = (y - q[:, None] * s) * m
-    return params, q, (resid * resid).sum(axis=1)
+
+FAMILIES = [
+    Family(_shape_hyp, (DI_MIN, B_MIN), (DI_MAX, B_MAX), (True, False), (_GRID_DI, _GRID_B)),
+    Family(_shape_exp, (DI_MIN,), (DI_MAX,), (True,), (_GRID_DI * 4,)),
+    Family(_shape_har, (DI_MIN,), (DI_MAX,), (True,), (_GRID_DI * 4,)),
+]
+
+
+def _fits_from(y: np.ndarray, m: np.ndarray, starts: list[np.ndarray]) -> np.ndarray:
+    """The fields of FIT_FIELDS for each row of oil, from the best grid point of each family."""
+    columns = []
+    for family, start in zip(FAMILIES, starts):
+        params, qi, sse = family.refine(y, m, start)
+        columns += [qi, *params.T, sse, _r2(y, m, sse)]
+    return np.column_stack(columns)
 
 
 def _r2(y: np.ndarray, m: np.ndarray, sse: np.ndarray) -> np.ndarray:
@@ -163,43 +180,57 @@ def _r2(y: np.ndarray, m: np.ndarray, sse: np.ndarray) -> np.ndarray:
     return np.clip(r2, -1.0, 1.0)
 
 
+def _eligible(oil: np.ndarray) -> np.ndarray:
+    """For each prefix of a history, whether curves can be fitted to it."""
+    peak = np.maximum.accumulate(oil)
+    return ((np.arange(1, len(oil) + 1) >= MIN_ROWS) & (np.cumsum(oil > 0) >= MIN_POSITIVE_ROWS)
+            & (peak >= QI_MIN) & (peak <= QI_MAX))
+
+
 def fit_oil_arrays(oil_arrays: list) -> pd.DataFrame:
     """Fit the three curves to each oil array; NaN rows for ineligible wells."""
     out = np.full((len(oil_arrays), len(FIT_FIELDS)), np.nan)
-    eligible = []
-    for i, arr in enumerate(oil_arrays):
-        a = np.asarray(arr, dtype=np.float64)
-        if (a.size >= MIN_ROWS and (a > 0).sum() >= MIN_POSITIVE_ROWS
-                and QI_MIN <= a.max() <= QI_MAX):
-            eligible.append(i)
+    arrays = [np.asarray(a, dtype=np.float64) for a in oil_arrays]
+    eligible = [i for i, a in enumerate(arrays) if a.size and _eligible(a)[-1]]
     # wells of similar length share a chunk, so little of a chunk is padding
-    eligible.sort(key=lambda i: len(oil_arrays[i]))
+    eligible.sort(key=lambda i: len(arrays[i]))
     for start in range(0, len(eligible), _CHUNK):
         idx = eligible[start:start + _CHUNK]
-        t_len = max(len(oil_arrays[i]) for i in idx)
-        y = np.zeros((len(idx), t_len))
+        y = np.zeros((len(idx), max(len(arrays[i]) for i in idx)))
         for r, i in enumerate(idx):
-            a = np.asarray(oil_arrays[i], dtype=np.float64)
-            y[r, :a.size] = a
+            y[r, :arrays[i].size] = np.maximum(arrays[i], 0.0)
         m = (y > 0).astype(np.float64)
-        y = y * m
-        hp, hq, hs = _fit_family(y, m, _shape_hyp, (DI_MIN, B_MIN), (DI_MAX, B_MAX),
-                                 (True, False), (_GRID_DI, _GRID_B))
-        ep, eq, es = _fit_family(y, m, _shape_exp, (DI_MIN,), (DI_MAX,), (True,), (_GRID_DI * 4,))
-        mp, mq, ms = _fit_family(y, m, _shape_har, (DI_MIN,), (DI_MAX,), (True,), (_GRID_DI * 4,))
-        block = np.column_stack([
-            hq, hp[:, 0], hp[:, 1], hs, _r2(y, m, hs),
-            eq, ep[:, 0], es, _r2(y, m, es),
-            mq, mp[:, 0], ms, _r2(y, m, ms)])
-        out[idx] = block
+        out[idx] = _fits_from(y, m, [f.best_of_grid(y, m) for f in FAMILIES])
     return pd.DataFrame(out, columns=[name for name, _ in FIT_FIELDS])
 
 
+def fit_prefixes(oil: np.ndarray) -> np.ndarray:
+    """The fits of every prefix of one well's oil, one row of FIT_FIELDS each; NaN for ineligible prefixes."""
+    oil = np.asarray(oil, dtype=np.float64)
+    out = np.full((len(oil), len(FIT_FIELDS)), np.nan)
+    if not len(oil):
+        return out
+    y = np.maximum(oil, 0.0)
+    m, chosen = (y > 0).astype(np.float64), np.flatnonzero(_eligible(oil))
+    starts = [f.best_of_prefixes(y, m)[chosen] for f in FAMILIES] if len(chosen) else []
+    for first in range(0, len(chosen), _CHUNK // 4):
+        part = slice(first, first + _CHUNK // 4)
+        rows = chosen[part]
+        known = np.arange(rows[-1] + 1) <= rows[:, None]
+        out[rows] = _fits_from(y[:rows[-1] + 1] * known, m[:rows[-1] + 1] * known, [x[part] for x in starts])
+    return out
+
+
 @F.pandas_udf(FIT_SCHEMA)
 def _fit_udf(oil: pd.Series) -> pd.DataFrame:
     return fit_oil_arrays(list(oil))
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _prefix_udf(oil: pd.Series) -> pd.Series:
+    return pd.Series([fit_prefixes(x).ravel() for x in oil])
+
+
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -210,9 +241,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fit_columns(series: DataFrame) -> DataFrame:
     """Add the raw fits of all three curves (struct ``fit``) to ``well_series``.
 
-    Ineligible wells get nulls; the UDF sees only the oil array.
+    Ineligible wells get nulls; the UDF sees only the oil array. Fits that are there already stay.
+    """
+    return series if "fit" in series.columns else series.withColumn("fit", _fit_udf(F.col("oil")))
+
+
+def prefix_series(series: DataFrame) -> DataFrame:
+    """``well_series`` as it stood after each stored month, with the raw fits at that time.
+
+    One row per well and prefix of its history: ``n`` months, arrays cut after them, and ``fit``.
     """
-    return series.withColumn("fit", _fit_udf(F.col("oil")))
+    fields, k = len(FIT_FIELDS), F.col("k")
+    rows = series.withColumn("_fits", _prefix_udf(F.col("oil"))).withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    fit = F.struct(*[F.element_at("_fits", (k - 1) * fields + i).alias(name) for i, (name, _) in enumerate(FIT_FIELDS, 1)])
+    return rows.withColumns({"fit": fit, "n": k.cast("long"), **{x: F.slice(x, F.lit(1), k) for x in ("dates", "oil", "gas", "water")}}).drop("_fits", "k")
 
 
 def _nan_to_null(c: Column) -> Column:

@@ -62,6 +62,12 @@ def risk_band(risk: Column) -> Column:
     return F.when(risk < 35, F.lit("low")).when(risk < 65, F.lit("medium")).otherwise(F.lit("high"))
 
 
+def health_score(wells: Column, mean_risk: Column, daily_leakage: Column) -> Column:
+    """Portfolio health from 0 to 100; 100 without wells."""
+    return F.when(wells == 0, F.lit(100.0)).otherwise(round_half_up(
+        F.greatest(F.lit(0.0), 100 - mean_risk - F.least(daily_leakage / 5000, F.lit(20.0))), 1))
+
+
 def portfolio_summary(summaries: DataFrame) -> DataFrame:
     """One-row portfolio health, leakage, scores, risk bands and top leakers."""
     s = summaries
@@ -79,8 +85,7 @@ def portfolio_summary(summaries: DataFrame) -> DataFrame:
     )
     L = F.coalesce(F.col("_L"), F.lit(0.0))
     n = F.col("well_count")
-    health = F.when(n == 0, F.lit(100.0)).otherwise(round_half_up(
-        F.greatest(F.lit(0.0), 100 - F.col("_A") - F.least(L / 5000, F.lit(20.0))), 1))
+    health = health_score(n, F.col("_A"), L)
     stability = F.when(n == 0, F.lit(0.0)).otherwise(round_half_up(
         100 - F.least(100 * F.col("_V"), F.lit(100.0)), 1))
     headline = agg.select(

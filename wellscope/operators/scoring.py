@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellscope.functions.arrays import at
 from wellscope.functions.numeric import clamp, round_half_up
-from wellscope.operators.decline import choose_model, fit_columns, model_curve
+from wellscope.operators.decline import choose_model, fit_columns, model_curve, prefix_series
 from wellscope.operators.series import well_series, with_features
 
 DEFAULT_OIL_PRICE = 70.0
@@ -239,24 +239,15 @@ def anomaly_backtest(history: DataFrame, min_rows: int = 4) -> DataFrame:
     """Replay each well month by month and record when each rule first fired.
 
     Every prefix of a well's date-ordered history (from ``min_rows`` months)
-    is scored as if it were the whole history: features, a fresh decline
+    is scored as if it were the whole history: features, decline
     fit and the anomaly rules. A well with ``n`` months yields ``n - 3``
-    replays, so the work grows with the sum of squared history lengths,
-    which the calendar bounds per well.
+    replays, whose fits share running sums; the calendar bounds their number.
 
     Columns: ``well_id, anomaly_type, first_fired_date, first_severity,
     last_fired_date, months_fired, replays``.
     """
     series = well_series(history)
-    k = F.col("k")
-    prefixes = series.select(
-        "well_id", F.explode(F.sequence(F.lit(min_rows), F.greatest(F.col("n").cast("int"), F.lit(min_rows - 1))))
-        .alias("k"), "n", "dates", "oil", "gas", "water"
-    ).where(F.col("k") <= F.col("n")).select(
-        "well_id", k.cast("long").alias("n"),
-        F.slice("dates", 1, k).alias("dates"), F.slice("oil", 1, k).alias("oil"),
-        F.slice("gas", 1, k).alias("gas"), F.slice("water", 1, k).alias("water"))
-    replays = models_from_series(prefixes)
+    replays = models_from_series(prefix_series(series).where(F.col("n") >= min_rows))
     hits = replays.select("well_id", "last_date", F.explode_outer("anomalies").alias("a")).where(
         F.col("a").isNotNull())
     total = series.select("well_id", F.greatest(F.col("n") - (min_rows - 1), F.lit(0)).alias("replays"))

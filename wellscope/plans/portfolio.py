@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellscope.operators import rollups
+from wellscope.operators import replay, rollups
 from wellscope.operators.recommendations import recommendations
 from wellscope.plans.common import summaries
-from wellscope.sources.tables import read_table
+from wellscope.sources.tables import read_table, stored_tables, well_attributes
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,12 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.portfolio_summary(summaries(spark, data_dir))
 
 
+def portfolio_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio health, flagged wells and leakage as they stood at the end of every stored month."""
+    history, wells, operators = stored_tables(spark, data_dir)
+    return replay.portfolio_history(history, well_attributes(wells, operators))
+
+
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wells in the low, medium and high risk bands."""
     return rollups.risk_distribution(summaries(spark, data_dir, written=False))
