@@ -12,7 +12,10 @@ from wellscope.operators.forecast import forecast_production
 from wellscope.operators.replay import forecast_backtest, portfolio_history
 from wellscope.operators.rollups import portfolio_summary
 from wellscope.operators.scoring import well_models, well_summaries
-from wellscope.sources.tables import stored_tables, well_attributes
+from wellscope.plans import portfolio, surveillance
+from wellscope.plans.ingest import upsert_production_history
+from wellscope.sources import store
+from wellscope.sources.tables import read_table, stored_tables, well_attributes
 
 COLUMNS = ["well_count", "flagged_wells", "daily_revenue_leakage", "health_score", "portfolio_risk_score"]
 
@@ -63,3 +66,31 @@ def test_backtest_pairs_forecasts_with_what_followed(spark):
     spoilt = history.withColumn("oil_bbl", F.when(F.col("production_date") > F.lit(cut), F.lit(7.0)).otherwise(F.col("oil_bbl")))
     again = {r.well_id: r for r in forecast_backtest(spoilt).collect()}["steady"]
     assert (again.forecast_oil_bbl, again.actual_oil_bbl) == (row.forecast_oil_bbl, 70.0)
+
+
+def test_changes_equal_the_summaries_before_and_after(spark, sf001, tmp_path):
+    path = str(tmp_path / "store")
+    upsert_production_history(spark, sf001, path)
+    columns = ["well_id", "flagged", "risk_score", "revenue_leakage_daily"]
+    before, after = ({r.well_id: r for r in surveillance.well_summaries(spark, d).select(*columns).collect()} for d in (sf001, path))
+    expected = {(w, r.flagged, old.risk_score if old else None, r.risk_score, old.revenue_leakage_daily if old else None, r.revenue_leakage_daily)
+                for w, r in after.items() for old in [before.get(w)] if r.flagged != bool(old and old.flagged)}
+    assert expected and set(map(tuple, surveillance.surveillance_changes(spark, sf001).collect())) == expected
+
+
+def test_only_the_buckets_of_asked_wells_are_read(spark, sf001, tmp_path):
+    path = str(tmp_path / "store")
+    store.replace_dataset(store.read_dataset(spark, sf001), path)
+    history = read_table(spark, path, "production_history")
+    well = spark.createDataFrame([history.select("well_id").first()], "well_id string")
+    rows = store.rows_of_wells(history, well)
+    assert rows.count() == history.join(well, "well_id").count() > 0
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    bucket = well.select(store.history_bucket("well_id")).first()[0]
+    assert f"(bucket#" in plan.split("PartitionFilters: [")[1] and f"= {bucket})" in plan.split("PartitionFilters: [")[1]
+
+
+def test_default_company_may_be_absent(spark, sf0001, tmp_path):
+    path = str(tmp_path / "store")
+    store.replace_dataset(store.read_dataset(spark, sf0001), path)
+    assert surveillance.filter_wells(spark, path).count() == portfolio.lookup_operator(spark, path).count() == 0

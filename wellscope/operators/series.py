@@ -154,3 +154,17 @@ def missing_month_list(history: DataFrame) -> DataFrame:
     span = F.sequence(F.array_min("m"), F.array_max("m"), F.expr("interval 1 month"))
     return (s.select("well_id", F.explode(F.array_except(span, F.col("m"))).alias("missing_month"))
             .select("well_id", F.col("missing_month").cast("date").alias("missing_month")))
+
+
+def type_curves(rows: DataFrame) -> DataFrame:
+    """Typical oil of a basin's formation by month on stream: the number of wells, and three percentiles of their oil.
+
+    ``rows`` is the stored dataset. A well comes on stream in its first month with oil; months without a row do not count.
+    Percentiles are exact, from counts of equal volumes that are combined before the shuffle.
+    """
+    monthly = rows.groupBy("well_id", "basin", "formation", F.trunc("production_date", "month").alias("month")).agg(F.sum("oil_bbl").alias("oil"))
+    first = F.min(F.when(F.col("oil") > 0, _month_number(F.col("month")))).over(Window.partitionBy("well_id"))
+    on_stream = monthly.withColumn("month_on_stream", (_month_number(F.col("month")) - first).cast("long")).where("month_on_stream >= 0")
+    shares = F.percentile("oil", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
+    return on_stream.groupBy("basin", "formation", "month_on_stream").agg(F.count(F.lit(1)).alias("wells"), shares.alias("_p")).select(
+        "basin", "formation", "month_on_stream", "wells", *[F.col("_p")[i].alias(f"oil_p{p}") for i, p in enumerate((10, 50, 90))])

@@ -35,6 +35,12 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.join(well_attributes(wells, operators).select("well_id"), "well_id", "left_semi")
 
 
+def default_operator(spark: SparkSession, data_dir: str) -> str:
+    """The name of the company with ``operator_id`` 1; an empty name, which no company has, if there is none."""
+    row = read_table(spark, data_dir, "operators").where("operator_id = 1").select("name").first()
+    return row[0] if row else ""
+
+
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-well models over the stored history alone."""
     return well_models(history(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wellscope.operators import replay, rollups
 from wellscope.operators.recommendations import recommendations
-from wellscope.plans.common import summaries
-from wellscope.sources.tables import read_table, stored_tables, well_attributes
+from wellscope.plans.common import default_operator, summaries
+from wellscope.sources.tables import stored_tables, well_attributes
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,9 @@ def operator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_operator(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """One company's risk row by case-insensitive name.
 
-    By default the upper-cased name of ``operator_id`` 1 is looked up.
+    By default the company with ``operator_id`` 1 is looked up; an unknown name gives no row.
     """
-    if name is None:
-        name = (read_table(spark, data_dir, "operators").where(F.col("operator_id") == 1)
-                .select(F.upper("name")).first()[0])
-    return rollups.lookup_operator(operator_risk(spark, data_dir), name)
+    return rollups.lookup_operator(operator_risk(spark, data_dir), name if name is not None else default_operator(spark, data_dir))
 
 
 def basin_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

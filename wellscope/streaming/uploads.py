@@ -13,8 +13,8 @@ under ``<state>/<table>/batch_id=<id>``:
 
 The current history is never rewritten in place: it is the stored history
 merged with every uploaded row (latest upload wins per well and date) when
-read (``current_history``). The surveillance job re-scores only the wells a
-batch touched and the current summary of a well is its latest scored row.
+read (``current_history``). The surveillance job re-scores only the wells whose
+history a batch changed; the current summary of a well is its latest scored row.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wellscope.operators import native
 from wellscope.operators.scoring import score_wells, summary_columns, well_models
+from wellscope.session import materialize
 from wellscope.sources import store
 from wellscope.sources.tables import well_attributes
 
@@ -133,35 +134,27 @@ def start_native_ingest(spark: SparkSession, source: str, state: str, checkpoint
 
 
 # ---------------------------------------------------------------------------
-# Surveillance: re-score only the wells a batch touched.
+# Surveillance: re-score only the wells whose history a batch changed.
 
-def _attributes_now(uploaded: DataFrame, wells: DataFrame, operators: DataFrame) -> DataFrame:
-    """Stored well attributes plus those of wells first seen in uploads."""
-    new_wells, new_ops = store.new_dimensions(uploaded, wells, operators)
-    all_wells = wells.select(*store.WELL_TABLE_COLUMNS).unionByName(new_wells)
-    all_ops = operators.select("operator_id", "name").unionByName(new_ops.select("operator_id", "name"))
-    return well_attributes(all_wells, all_ops)
-
-
-def score_touched(spark: SparkSession, touched: DataFrame, stored_history: DataFrame, wells: DataFrame,
+def score_changed(rows: DataFrame, batch_id: int, stored_history: DataFrame, wells: DataFrame,
                   operators: DataFrame, state: str, oil_price: float, threshold: float) -> DataFrame:
-    """Summaries of the ``touched`` wells over the current history."""
-    uploaded = uploaded_rows(spark, state)
-    ids = touched.select("well_id").distinct()
-    hist = store.upsert_history(stored_history.join(ids, "well_id", "left_semi"),
-                                uploaded.join(ids, "well_id", "left_semi"))
-    attrs = _attributes_now(uploaded.join(ids, "well_id", "left_semi"), wells, operators) \
-        .join(ids, "well_id", "left_semi")
-    return score_wells(well_models(hist), attrs, oil_price, threshold).select(*summary_columns())
+    """Summaries of the wells whose current history the ``rows`` of a batch changed."""
+    spark, touched = rows.sparkSession, rows.select("well_id").distinct()
+    uploaded = uploaded_rows(spark, state).join(touched, "well_id", "left_semi")
+    stored = store.rows_of_wells(stored_history, touched)
+    after = materialize(store.upsert_history(stored, uploaded), "touched_history")
+    changed = store.changed_wells(store.upsert_history(stored, uploaded.where(F.col("batch_id") < batch_id)), after)
+    changed = materialize(changed, "changed_wells")
+    attributes = store.attributes_after(uploaded, wells, operators).join(changed, "well_id", "left_semi")
+    models = well_models(after.join(changed, "well_id", "left_semi"))
+    return score_wells(models, attributes, oil_price, threshold).select(*summary_columns())
 
 
 def write_surveillance_batch(batch: DataFrame, batch_id: int, state: str, stored_history: DataFrame,
                              wells: DataFrame, operators: DataFrame, oil_price: float,
                              threshold: float) -> None:
     rows = write_upload_batch(batch, batch_id, state)
-    spark = batch.sparkSession
-    summaries = score_touched(spark, rows.select("well_id"), stored_history, wells, operators, state,
-                              oil_price, threshold)
+    summaries = score_changed(rows, batch_id, stored_history, wells, operators, state, oil_price, threshold)
     summaries.write.mode("overwrite").parquet(_batch_path(state, "summaries", batch_id))
 
 
