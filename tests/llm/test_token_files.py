@@ -21,8 +21,12 @@ def test_grammar_round_trip_whole_and_in_part():
             assert shard.ids(start, end).tolist() == text
             first, n = rng.randrange(len(text) + 2), rng.randrange(50)
             assert shard.ids(start, end, first, n).tolist() == text[first:first + n]
-    symbols, rules, _ = compress(np.tile(np.arange(8, dtype=np.uint32), 500), np.array([4000]), 300)
-    assert len(symbols) < 600 and len(rules) >= 7
+    for base in (300, 50_257, 65_536, 128_000):
+        ids = np.tile(np.arange(base - 8, base, dtype=np.uint32), 500)
+        symbols, rules, _ = compress(ids, np.array([4000]), base)
+        assert len(symbols) < 600 and len(rules) >= 7
+        row = packed(ids, np.array([4000]), base)
+        assert (Shard(base, row["symbols"], row["rules"], row["lengths"]).all_ids() == ids).all()
 
 
 def test_files_hold_the_tokenizer_ids_in_order(spark, tmp_path):

@@ -23,12 +23,26 @@ REMEMBERED_WORDS = 2_000_000
 LEAST_USES = 8
 LEAST_GAIN = 0.04
 SLOTS = 1 << 18
+# Rules that a grammar has room for at least; a vocabulary that leaves fewer of the 65,536 short symbols takes long ones.
+LEAST_RULES = 1 << 13
+
+_LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
+_MARK = np.array([33 <= i < 127 and not chr(i).isalpha() and chr(i) != "'" for i in range(256)])
 
 SHARD = "shard long, base long, symbols binary, rules binary, lengths binary, ids array<{id}>, symbol_ends array<long>, token_ends array<long>"
 
 
+def symbol_kind(base: int) -> type:
+    """The integers that hold a shard's symbols."""
+    return np.uint16 if base + LEAST_RULES <= 1 << 16 else np.uint32
+
+
 class WordIds:
-    """Token ids of distinct words with the white space before them, found once and then remembered."""
+    """Token ids of distinct pieces of text, found once and then remembered.
+
+    A piece is a word with the white space before it, or what follows its letters from a mark or digit on. Tokenizers
+    part text there too, so ``word,`` needs no ids of its own beside ``word`` and ``,``.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,6 +52,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size()
+        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -59,9 +74,27 @@ class WordIds:
         self.hashes = np.insert(self.hashes, place, hashes)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
 
+    def pieces(self, texts: pa.Array) -> Words:
+        """Cut texts into pieces; special strings stay whole."""
+        words = Words(texts, with_space=True)
+        cuts = np.zeros(len(words.data), bool)
+        cuts[1:] = _LETTER[words.data[:-1]] & _MARK[words.data[1:]]
+        text = words.data.tobytes()
+        for special in self.special:
+            at = text.find(special)
+            while at >= 0:
+                cuts[at + 1:at + len(special)] = False
+                at = text.find(special, at + 1)
+        cuts[words.starts] = True
+        words.starts = np.flatnonzero(cuts)
+        words.ends = np.append(words.starts[1:], len(words.data)) if len(words.starts) else words.starts
+        words.first = np.searchsorted(words.starts, words.offsets)
+        words.hashes = words.hashes_of(words.starts, words.ends)
+        return words
+
     def of(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each text ends."""
-        words = Words(texts, with_space=True)
+        words = self.pieces(texts)
         distinct, at, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
@@ -102,12 +135,13 @@ def chosen_places(rank: np.ndarray, none: int) -> np.ndarray:
     return np.flatnonzero((rank < before) & (rank < after))
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, base: int, max_symbols: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs of ids by new symbols, again and again.
 
     Returns the symbols, the rules (rule i makes symbol ``base`` + i from two
     symbols) and where each text ends among the symbols; no symbol spans two texts.
     """
+    max_symbols = 1 << 16 if symbol_kind(base) is np.uint16 else base + (1 << 16)
     symbols, rules = ids.astype(np.uint64), [np.zeros(0, np.uint64)]
     closes = np.zeros(len(ids), bool)
     closes[ends - 1] = True
@@ -145,7 +179,7 @@ class Shard:
     """One written run of texts, read back whole or in part."""
 
     def __init__(self, base: int, symbols: bytes, rules: bytes, lengths: bytes):
-        kind = np.uint16 if base <= 1 << 16 else np.uint32
+        kind = symbol_kind(base)
         self.base, self.symbols = base, np.frombuffer(symbols, kind)
         self.rules, self.lengths = np.frombuffer(rules, kind).reshape(-1, 2).astype(np.int64), np.frombuffer(lengths, np.uint32).astype(np.int64)
 
@@ -190,7 +224,7 @@ def packed(ids: np.ndarray, ends: np.ndarray, base: int) -> dict[str, bytes | li
     lengths = np.ones(base + len(rules), np.uint32)
     for i, (a, b) in enumerate(rules.astype(np.int64).tolist()):
         lengths[base + i] = lengths[a] + lengths[b]
-    kind = np.uint16 if base <= 1 << 16 else np.uint32
+    kind = symbol_kind(base)
     return {"base": base, "symbols": symbols.astype(kind).tobytes(), "rules": rules.astype(kind).tobytes(), "lengths": lengths[base:].tobytes(),
             "symbol_ends": symbol_ends, "token_ends": ends}
 
@@ -204,7 +238,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
     The files under ``path`` are Parquet; a row is a shard of about 2 MB of
     text with a grammar of its own, so a task holds one shard at a time and a
     reader can start anywhere. ``tokenizer_json`` must be a byte-level tokenizer
-    that starts a new word at white space. Each text is closed by ``end_id``.
+    that starts a new word at white space and after a run of letters. Each text is closed by ``end_id``.
 
     Null and empty texts hold the end id only. Texts of equal ids stand in the
     order of their hashes; repeated rows stay. Other columns are left out.
