@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellscope.llm.words import Words, byte_slices, column_of, gathered
+from wellscope.llm.words import Words, byte_slices, bytes_of, column_of, gathered
 from wellscope.session import shuffle_partitions
 
 # Text bytes encoded at once, and words whose ids a worker remembers.
@@ -76,21 +76,16 @@ class WordIds:
 
     def pieces(self, texts: pa.Array) -> Words:
         """Cut texts into pieces; special strings stay whole."""
-        words = Words(texts, with_space=True)
-        cuts = np.zeros(len(words.data), bool)
-        cuts[1:] = _LETTER[words.data[:-1]] & _MARK[words.data[1:]]
-        text = words.data.tobytes()
+        data = bytes_of(texts)
+        cuts = np.zeros(len(data), bool)
+        cuts[1:] = _LETTER[data[:-1]] & _MARK[data[1:]]
+        text = data.tobytes()
         for special in self.special:
             at = text.find(special)
             while at >= 0:
                 cuts[at + 1:at + len(special)] = False
                 at = text.find(special, at + 1)
-        cuts[words.starts] = True
-        words.starts = np.flatnonzero(cuts)
-        words.ends = np.append(words.starts[1:], len(words.data)) if len(words.starts) else words.starts
-        words.first = np.searchsorted(words.starts, words.offsets)
-        words.hashes = words.hashes_of(words.starts, words.ends)
-        return words
+        return Words(texts, with_space=True, cuts=cuts)
 
     def of(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each text ends."""
@@ -128,11 +123,15 @@ def frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
 
 def chosen_places(rank: np.ndarray, none: int) -> np.ndarray:
     """Places of pairs to replace: none overlap, and the more frequent pair goes first."""
-    place = np.arange(len(rank))
-    run = np.maximum.accumulate(np.where(np.concatenate([[True], rank[1:] != rank[:-1]]), place, 0))
-    rank = np.where((place - run) % 2, none, rank)  # in a run like aaaa, every other pair
-    before, after = np.concatenate([[none], rank[:-1]]), np.append(rank[1:], none)
-    return np.flatnonzero((rank < before) & (rank < after))
+    same = np.flatnonzero((rank[1:] == rank[:-1]) & (rank[1:] < none)) + 1
+    if len(same):  # in a run like aaaa, every other pair
+        run = np.flatnonzero(np.append(True, np.diff(same) != 1))
+        place = np.arange(len(same)) - np.repeat(run, np.diff(np.append(run, len(same))))
+        rank[same[place % 2 == 0]] = none
+    first = rank < none
+    first[1:] &= rank[1:] < rank[:-1]
+    first[:-1] &= rank[:-1] < rank[1:]
+    return np.flatnonzero(first)
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

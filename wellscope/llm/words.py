@@ -87,10 +87,11 @@ class Words:
 
     ``with_space`` gives each word the white space before it, so that the spans
     cover every byte; white space at the end of a text is then a span of its own.
-    ``gaps`` says which of the 256 bytes part words.
+    ``gaps`` says which of the 256 bytes part words; ``cuts`` marks bytes that start a further span there.
     """
 
-    def __init__(self, texts: pa.Array, any_case: bool = False, with_space: bool = False, gaps: np.ndarray = _SPACE):
+    def __init__(self, texts: pa.Array, any_case: bool = False, with_space: bool = False, gaps: np.ndarray = _SPACE,
+                 cuts: np.ndarray | None = None):
         self.offsets, self.data = offsets_of(texts), bytes_of(texts)
         size = len(self.data)
         space = gaps[self.data]
@@ -101,6 +102,8 @@ class Words:
             begins[1:] = space[1:] & ~space[:-1]
             begins[np.minimum(wide_space_ends(self.data) + 1, size - 1)] = False
             begins[first] = True
+            if cuts is not None:
+                begins |= cuts
             self.starts = np.flatnonzero(begins)
             self.ends = np.append(self.starts[1:], size) if size else self.starts
         else:
