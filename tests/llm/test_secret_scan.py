@@ -54,3 +54,10 @@ def test_literals_follow_subscripts_types_and_long_constants(spark):
     doubled = 'k0 = "Zx81-kkPq-7731"\n' + "".join(f"k{i + 1} = k{i} + k{i}\n" for i in range(200)) + "db_pwd = k200\n"
     found = [[t[int(a):int(b)] for a, b in re.findall(r"literal:(\d+):(\d+)", r.spans)] for r, t in zip(spans_of(spark, [*texts, doubled]), [*texts, doubled], strict=True)]
     assert found == [["Zx81-kkPq-7731"]] * 8 + [[], [], pieces, ["Zx81-kkPq-7731"]]
+
+
+def test_names_are_judged_by_whole_words(spark):
+    secret = ["account_private_key", "profile_pwd", "hostname_passphrase", "Authorization", "dbpassword", "awsAccessKey2", "CREDENTIALS", "config['private']['key']"]
+    other = ["tokenizer", "password_file", "token_count", "author", "monkey", "secretFilename", "keyboard", "access"]
+    rows = spans_of(spark, [f'{x} = "Zx81-kkPq-7731"' for x in secret + other])
+    assert ["literal" in r.spans or "assign" in r.spans for r in rows] == [True] * len(secret) + [False] * len(other)

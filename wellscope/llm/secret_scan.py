@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IS_HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 
-# How much parts of a name tell about its value: secrets, and what merely goes with one.
-NAME_SCORES = {
-    "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "api_key": 3,
-    "access_key": 3, "private_key": 3, "credential": 3, "auth": 2,
-    "file": -3, "path": -3, "url": -3, "name": -3, "length": -3, "count": -3, "type": -3, "hint": -3, "author": -3,
+# How much the words of a name tell about its value: secrets, and what merely goes with one.
+SECRET_WORDS = {
+    "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "accesskey": 3, "privatekey": 3,
+    "credential": 3, "auth": 2, "authorization": 3,
 }
-_SECRET_PARTS = sorted({x.replace("_", "") for x, score in NAME_SCORES.items() if score > 0})
+OTHER_WORDS = {"file": -3, "filename": -3, "path": -3, "url": -3, "name": -3, "length": -3, "count": -3, "type": -3, "hint": -3, "author": -3}
+_SECRET_PARTS = sorted({"key" if x.endswith("key") else x for x in SECRET_WORDS})
 _PLACEHOLDER = re.compile(r"example|change_?me|your[_-]|placeholder|dummy|x{4}|\*{3}|<|\$\{|%\(", re.I)
 LEAST_SCORE = 4
 
@@ -34,9 +35,15 @@ _TOKEN = re.compile(r'''"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|
 
 
 def name_score(name: str) -> int:
-    """How secret the value of a name should be."""
-    name = re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower().replace("-", "_")
-    return sum(score for part, score in NAME_SCORES.items() if part in name)
+    """How secret the value of a name should be.
+
+    A secret word may follow others without a gap (dbpassword) or be parted in
+    two (api_key); what speaks against a secret must be a word of its own.
+    """
+    found = [re.sub(r"(?<!s)s$", "", x) for x in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower())]
+    joined = (*found, *(a + b for a, b in pairwise(found)))
+    return (sum(score for word, score in SECRET_WORDS.items() if any(x.endswith(word) for x in joined))
+            + sum(score for word, score in OTHER_WORDS.items() if word in found))
 
 
 def literal_score(literal: str) -> int:
