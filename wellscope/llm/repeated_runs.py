@@ -10,7 +10,9 @@ from wellscope.session import materialize, shuffle_partitions
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 # A line is LINE_WORDS words from the word of least hash among START_AMONG successive ones.
 # The line of least hash among CHOSEN_AMONG successive lines becomes a fingerprint.
+# Of a line's words, those at the places HASHED count.
 LINE_WORDS, START_AMONG, CHOSEN_AMONG = 10, 8, 4
+HASHED = (0, 1, 2, 4, 6, 9)
 # Any passage of so many words holds a fingerprint that depends on its own words only.
 LEAST_PASSAGE = START_AMONG - 1 + START_AMONG * CHOSEN_AMONG + LINE_WORDS - 1
 
@@ -32,7 +34,8 @@ def least_places(frame: DataFrame, column: str, among: int) -> DataFrame:
     frame = frame.withColumn(column, F.transform(column, lambda x, i: F.shiftleft(x, 32) + i))
     for step in (2**k for k in range(among.bit_length() - 1)):
         frame = frame.withColumn(column, F.transform(column, lambda x, i: F.least(x, F.get(column, i + step))))
-    return frame.withColumn(column, F.array_distinct(F.transform(column, lambda x: x.bitwiseAND(2**32 - 1).cast("int"))))
+    return (frame.withColumn(column, F.array_distinct(column))
+            .withColumn(column, F.transform(column, lambda x: x.bitwiseAND(2**32 - 1).cast("int"))))
 
 
 def fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
@@ -41,13 +44,15 @@ def fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     Passages are wrapped differently from text to text, so lines are drawn anew, by the words alone.
     """
     frame = (texts.where(F.length("text") >= 2 * min_words - 1).select("id", text_key(F.col("text")).alias("key"), words(F.col("text")).alias("words"))
-             .withColumn("n", F.size("words")).withColumn("starts", F.transform("words", lambda word: F.xxhash64(word))))
+             .select("id", "key", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+             .select("id", "key", F.size("hashes").alias("n"), "hashes", F.col("hashes").alias("starts")))
     frame = (least_places(frame, "starts", START_AMONG)
              .withColumn("starts", F.filter("starts", lambda at: at + LINE_WORDS <= F.col("n")))
-             .withColumn("lines", F.transform("starts", lambda at: F.xxhash64(F.slice("words", at + 1, LINE_WORDS))))
+             .withColumn("lines", F.transform("starts", lambda at: F.xxhash64(*[F.get("hashes", at + i) for i in HASHED])))
              .select("id", "key", "n", "starts", "lines", F.col("lines").alias("chosen")))
     prints = F.transform("chosen", lambda i: F.struct(F.get("lines", i).alias("print"), F.get("starts", i).alias("at")))
-    return least_places(frame, "chosen", CHOSEN_AMONG).where(F.col("n") >= min_words).select("id", "key", "n", prints.alias("prints"))
+    # Written before it is filtered, since Spark would count the words once more in a filter on the texts.
+    return materialize(least_places(frame, "chosen", CHOSEN_AMONG).select("id", "key", "n", prints.alias("prints")), "line_prints").where(F.col("n") >= min_words)
 
 
 def first_documents(index: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def windows_around(texts: DataFrame, size: int) -> DataFrame:
     hashed = F.transform("starts", lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice("hashes", at + 1, size)).alias("window")))
     return (texts.select("base", "places", words(F.col("text")).alias("words")).withColumn("low", low)
             .select("base", starts.alias("starts"), F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-            .select("base", F.explode(hashed).alias("x")).select("base", "x.start", "x.window"))
+            .select("base", F.explode_outer(hashed).alias("x")).where("x is not null").select("base", "x.start", "x.window"))
 
 
 def joined_windows(starts: str, size: int) -> Column:
@@ -107,7 +112,7 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     if min_words < LEAST_PASSAGE:
         raise ValueError(f"min_words must be {LEAST_PASSAGE} at least")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    index = materialize(fingerprints(texts, min_words), "line_prints")
+    index = fingerprints(texts, min_words)
     firsts = first_documents(index)
     copies = (index.select("id", "key", "n").join(firsts, "key").where(~F.col("id").eqNullSafe(F.col("first_id")))
               .select("id", "key", "first_id", F.lit(0).alias("start"), F.col("n").alias("end")))
