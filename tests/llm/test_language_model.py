@@ -8,7 +8,8 @@ from collections import Counter
 
 import pytest
 
-from wellscope.llm.language_model import MIX, score
+from wellscope.llm import language_model
+from wellscope.llm.language_model import PRIOR, score
 
 
 def tokens(text: str | None) -> list[str]:
@@ -16,12 +17,11 @@ def tokens(text: str | None) -> list[str]:
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), "<end>"]
 
 
-def plain_scores(rows: list[tuple]) -> dict:
-    """The same model with plain dictionaries."""
-    held = {i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, _, _ in rows}
+def plain_model(rows: list[tuple]) -> tuple:
+    """Word counts and the functions for word frequency and for a word after another, with plain dictionaries."""
     words, pairs = Counter(), Counter()
-    for i, text, _ in rows:
-        if not held[i]:
+    for i, text, *_ in rows:
+        if i is None or zlib.crc32(str(i).encode()) % 10:
             words.update(tokens(text))
             pairs.update(zip(["<end>", *tokens(text)], tokens(text)))
     total, distinct = sum(words.values()), len(words)
@@ -30,17 +30,18 @@ def plain_scores(rows: list[tuple]) -> dict:
         return (words[word] + 0.1) / (total + 0.1 * (distinct + 1))
 
     def probability(before, word):
-        n = words[before]
-        if n < 2 and before != "<end>":  # too rare for a context
-            return frequency(word)
-        mix = (1 - MIX) * n / (n + 5)
-        return (mix * pairs[before, word] / n if n and words[word] > 1 else 0) + (1 - mix) * frequency(word)
+        return (pairs[before, word] + PRIOR * frequency(word)) / (words[before] + PRIOR)
+
+    return words, frequency, probability
 
+
+def plain_scores(rows: list[tuple]) -> dict:
+    words, frequency, probability = plain_model(rows)
     found = {}
     for i, text, _ in rows:
         t = tokens(text)
-        found[i] = (held[i], len(t), sum(words[w] > 0 for w in t), total, sum(math.log10(frequency(w)) for w in t),
-                    sum(math.log10(probability(a, b)) for a, b in zip(["<end>", *t], t)))
+        found[i] = (i is not None and zlib.crc32(str(i).encode()) % 10 == 0, len(t), sum(words[w] > 0 for w in t), sum(words.values()),
+                    sum(math.log10(frequency(w)) for w in t), sum(math.log10(probability(a, b)) for a, b in zip(["<end>", *t], t)))
     return found
 
 
@@ -66,6 +67,30 @@ def test_scores_equal_a_plain_model(spark):
     assert sum(x[5] for x in held) > sum(x[4] for x in held) + 0.1 * sum(x[1] for x in held)
 
 
+def test_probabilities_after_a_word_sum_to_one(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(9)))) for i in range(200)]
+    held = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    words = [*"abcdefgh", "unseen"]
+    asked = [*zip(held, ["a", *(f"a {w}" for w in words)])]
+    found = {r.doc_id: 10 ** r.score for r in score(spark.createDataFrame(rows + asked, "doc_id long, text string")).collect()}
+    ends = {w: plain_model(rows)[2](w, "<end>") for w in words}
+    first = found[held[0]] / ends["a"]  # the probability of a text that starts with "a"
+    after = [found[i] / first / ends[w] for i, w in zip(held[1:], words)]
+    assert sum(after) + ends["a"] == pytest.approx(1, abs=2e-3)
+
+
+def test_rare_words_keep_their_pairs_in_any_corpus(spark, monkeypatch):
+    """No setting may change a score: neither which words count as hot, nor the number of shards."""
+    rows = [(i, f"name{i % 90} surname{i % 90} the the of") for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {r.doc_id: r.score for r in score(frame).collect()}
+    for setting, value in (("HOT", 1), ("HOT", 8), ("SHARD_TOKENS", 50), ("GATHERED_TOKENS", 10)):
+        with monkeypatch.context() as patch:
+            patch.setattr(language_model, setting, value)
+            assert {r.doc_id: r.score for r in score(frame).collect()} == pytest.approx(expected, abs=1e-9)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert score(spark.createDataFrame([], schema)).count() == 0

@@ -1,4 +1,4 @@
-"""A two-level n-gram trie in few bytes: Elias-Fano sequences and quantised log probabilities.
+"""A two-level trie of word pairs in few bytes: Elias-Fano sequences and quantised logarithms.
 
 All parts of a trie lie in one buffer, so a memory-mapped file serves as well as bytes.
 """
@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 
-STEP = 1 / 4096  # of log10 probabilities, which 16 bits hold down to -16
+STEP = 1 / 4096  # of logarithms, which 16 bits hold up to 16
 
 
 class EliasFano:
@@ -80,9 +80,9 @@ class EliasFano:
 
 
 class Trie:
-    """Contexts, and below each of them its successors with their log10 probabilities.
+    """Words with their counts, and below each of them the words before it with a log10 value.
 
-    Successors are stored relative to their context: each run goes on from
+    Words of the lower level are stored relative to the word above: each run goes on from
     where the run before it ended, which keeps the whole level sorted and dense.
     """
 
@@ -91,32 +91,37 @@ class Trie:
         for _ in range(3):
             self.levels.append(EliasFano(view[start:]))
             start += self.levels[-1].bytes
-        self.codes = np.frombuffer(view, np.uint16, self.levels[2].size, start)
+        self.counts = np.frombuffer(view, np.int64, self.levels[0].size, start)
+        self.codes = np.frombuffer(view, np.uint16, self.levels[2].size, start + self.counts.nbytes)
 
     @staticmethod
-    def encode(contexts: np.ndarray, successors: np.ndarray, log_probability: np.ndarray) -> bytes:
-        """The bytes of a trie of distinct pairs, sorted by context, then successor."""
-        first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])) if len(contexts) else np.zeros(0, np.int64)
-        pointers = np.append(first, len(contexts))
-        last = successors[pointers[1:] - 1] + 1
-        base = np.repeat(np.cumsum(last) - last, np.diff(pointers))
-        codes = np.minimum(np.rint(-log_probability / STEP), 65535).astype(np.uint16)
-        return b"".join(map(EliasFano.encode, (contexts[first], pointers, successors + base))) + codes.tobytes()
-
-    def find(self, contexts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs the trie holds, and the log10 probabilities of these."""
-        names, pointers, below = self.levels
-        known = np.zeros(len(contexts), bool)
-        if not below.size:
-            return known, np.zeros(0)
-        distinct, back = np.unique(contexts, return_inverse=True)
-        node = np.minimum(names.first_not_below(distinct), names.size - 1)
+    def encode(words: np.ndarray, counts: np.ndarray, place: np.ndarray, below: np.ndarray, values: np.ndarray) -> bytes:
+        """The bytes of a trie.
+
+        ``words`` are distinct sorted 64-bit hashes, each with a pair at least. The other arrays hold distinct pairs, sorted: the
+        place of the upper word in ``words``, the lower word (below 2**32) and a value from 0 to 16.
+        """
+        pointers = np.searchsorted(place, np.arange(len(words) + 1))
+        last = below[pointers[1:] - 1] + 1
+        codes = np.minimum(np.rint(values / STEP), 65535).astype(np.uint16)
+        levels = (words >> np.uint64(2)).astype(np.int64), pointers, below + (np.cumsum(last) - last)[place]
+        return b"".join(map(EliasFano.encode, levels)) + counts.astype(np.int64).tobytes() + codes.tobytes()
+
+    def find(self, words: np.ndarray, place: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of ``words``, and the values of pairs given as in ``encode``, in any order; 0 for what the trie lacks."""
+        names, pointers, lower = self.levels
+        values = np.zeros(len(place))
+        if not lower.size:
+            return np.zeros(len(words), np.int64), values
+        sought = (words >> np.uint64(2)).astype(np.int64)
+        node = np.minimum(names.first_not_below(sought), names.size - 1)
+        known = names.at(node) == sought
         begin, end = pointers.at(node), pointers.at(node + 1)
-        base = np.where(begin > 0, below.at(np.maximum(begin - 1, 0)) + 1, 0)
-        most = below.at(end - 1) - base
-        here = (names.at(node) == distinct)[back] & (successors <= most[back])
-        sought = successors[here] + base[back[here]]
-        at = below.first_not_below(sought)
-        hit = below.at(at) == sought
-        known[np.flatnonzero(here)[hit]] = True
-        return known, self.codes[at[hit]] * -STEP
+        base = np.where(begin > 0, lower.at(np.maximum(begin - 1, 0)) + 1, 0)
+        most = lower.at(end - 1) - base
+        here = np.flatnonzero(known[place] & (below <= most[place]))
+        wanted = below[here] + base[place[here]]
+        at = lower.first_not_below(wanted)
+        hit = lower.at(at) == wanted
+        values[here[hit]] = self.codes[at[hit]] * STEP
+        return np.where(known, self.counts[node], 0), values
