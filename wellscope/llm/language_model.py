@@ -29,8 +29,10 @@ END = np.uint64(2**64 - 1)
 # Distinct words, or tokens, that a task gathers before it hands them on.
 GATHERED_WORDS = 2_000_000
 GATHERED_TOKENS = 4_000_000
+# Text bytes whose tokens are asked for together.
+ASKED_BYTES = 6_000_000
 SMOOTHING = 0.1
-# How many tokens spread by word frequency are added to what followed a context.
+# How many tokens spread by word frequency are added to what followed a context. Of 10, 30, 100 and 1,000, 100 was best on held-out texts.
 PRIOR = 100.0
 # Words that make up at least 1 / HOT of all tokens (so HOT at most) have their pairs spread over all shards.
 HOT = 1 << 16
@@ -227,10 +229,10 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         number, totals = TaskContext.get().partitionId() << 32, Totals(*known.value)
         for batch in batches:
             start = 0
-            for part in byte_slices(column_of(batch, "_text")):
+            for part in byte_slices(column_of(batch, "_text"), ASKED_BYTES):
                 ids, held = (batch.column(i).slice(start, len(part)) for i in (0, 1))
                 words, contexts, text = tokens_of(part)
-                order = np.argsort(words, kind="stable")
+                order = np.argsort(words)
                 columns = packed(words[order], contexts[order], text[order].astype(np.uint16), totals, shards)
                 mine = number % shards  # the shard that passes on what the batch itself knows
                 once = [pa.array([x.tobytes() if i == mine else None for i in range(shards)], pa.binary())
@@ -271,6 +273,6 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
                          pa.array(base), pa.array(total)], names=[id_column, "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     asked = rows.mapInArrow(ask, f"{own}, shard int, words binary, lengths binary, contexts binary, n binary")
-    return (asked.groupBy("shard", F.shiftright("batch", 3)).applyInArrow(answer, f"{own}, texts binary, sums binary")
+    return (asked.groupBy("shard", F.shiftright("batch", 2)).applyInArrow(answer, f"{own}, texts binary, sums binary")
             .groupBy("batch").applyInArrow(add_up, f"{id_column} {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
             .select(id_column, "held_out", "n_tokens", "n_known", F.lit(n_training).cast("long").alias("train_tokens"), "base_score", "score"))

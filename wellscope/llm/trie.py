@@ -10,6 +10,12 @@ import math
 import numpy as np
 
 STEP = 1 / 4096  # of logarithms, which 16 bits hold up to 16
+SPARE_BITS = 20  # of a lower word's hash, beyond those that number its run: one unknown pair in a million is taken for a known one
+
+
+def short(below: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Hashes below 2**32, cut to what tells them apart in runs of these lengths; so all parts of a level are equally dense."""
+    return below >> np.maximum(32 - SPARE_BITS - np.ceil(np.log2(np.maximum(run, 1))).astype(np.int64), 0)
 
 
 class EliasFano:
@@ -102,6 +108,7 @@ class Trie:
         place of the upper word in ``words``, the lower word (below 2**32) and a value from 0 to 16.
         """
         pointers = np.searchsorted(place, np.arange(len(words) + 1))
+        below = short(below, np.diff(pointers)[place])
         last = below[pointers[1:] - 1] + 1
         codes = np.minimum(np.rint(values / STEP), 65535).astype(np.uint16)
         levels = (words >> np.uint64(2)).astype(np.int64), pointers, below + (np.cumsum(last) - last)[place]
@@ -119,6 +126,7 @@ class Trie:
         begin, end = pointers.at(node), pointers.at(node + 1)
         base = np.where(begin > 0, lower.at(np.maximum(begin - 1, 0)) + 1, 0)
         most = lower.at(end - 1) - base
+        below = short(below, (end - begin)[place])
         here = np.flatnonzero(known[place] & (below <= most[place]))
         wanted = below[here] + base[place[here]]
         at = lower.first_not_below(wanted)
