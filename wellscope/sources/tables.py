@@ -21,8 +21,8 @@ CANONICAL_COLUMNS = [
     "production_date", "oil_bbl", "gas_mcf", "water_bbl", "status", "latitude", "longitude",
 ]
 
-# Tables of a store's version; the last two only where files were loaded into it.
-STORED_TABLES = ("production_history", "wells", "operators", "receipts", "rejections")
+# Tables of a store's version; those after the first three only where the job that wrote it makes them.
+STORED_TABLES = ("production_history", "wells", "operators", "receipts", "rejections", "well_summaries", "recommendations", "portfolio_summary")
 
 WELL_ATTRIBUTES = [
     "well_id", "api_number", "operator_name", "basin", "formation", "county", "state",
