@@ -105,6 +105,15 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, (np.roll(hashes, 1) >> np.uint64(32)).astype(np.uint32), np.repeat(np.arange(len(texts)), words.counts() + 1)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """First the low byte of all values, then the next one, and so on: small numbers leave planes of zeros, which compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def packed(words: np.ndarray, contexts: np.ndarray, values: np.ndarray, totals: Totals, shards: int) -> list[list[bytes]]:
     """What goes to each shard, of tokens sorted by word: distinct words, how many tokens each has, and the tokens' contexts and values."""
     shard = words % np.uint64(shards)
@@ -116,14 +125,16 @@ def packed(words: np.ndarray, contexts: np.ndarray, values: np.ndarray, totals:
     lengths = np.diff(np.append(first, len(words))).astype(np.uint32)
     numbers = np.arange(shards, dtype=np.uint64)
     word_ends, ends = (np.searchsorted(x, numbers, "right").tolist() for x in (shard[first], shard))
-    return [[x[a:b].tobytes() for a, b in zip([0, *e], e, strict=False)]
-            for x, e in ((words[first], word_ends), (lengths, word_ends), (contexts[order], ends), (values[order], ends))]
+    return [[pack(x[a:b]) for a, b in zip([0, *e], e, strict=False)]
+            for x, e, pack in ((words[first], word_ends, np.ndarray.tobytes), (lengths, word_ends, planes),
+                               (contexts[order], ends, np.ndarray.tobytes), (values[order], ends, planes))]
 
 
 def unpacked(table: pa.Table, value_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The packed tokens of all rows, end to end: words, each token's place among them, contexts and values."""
-    words, lengths, contexts, values = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (
-        ("words", np.uint64), ("lengths", np.uint32), ("contexts", np.uint32), ("n", value_type)))
+    words, contexts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("words", np.uint64), ("contexts", np.uint32)))
+    lengths, values = (np.concatenate([from_planes(x, kind) for x in table[name].to_pylist()])
+                       for name, kind in (("lengths", np.uint32), ("n", value_type)))
     return words, np.repeat(np.arange(len(words)), lengths), contexts, values
 
 
@@ -232,7 +243,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
             for part in byte_slices(column_of(batch, "_text"), ASKED_BYTES):
                 ids, held = (batch.column(i).slice(start, len(part)) for i in (0, 1))
                 words, contexts, text = tokens_of(part)
-                order = np.argsort(words)
+                order = np.argsort(words, kind="stable")
                 columns = packed(words[order], contexts[order], text[order].astype(np.uint16), totals, shards)
                 mine = number % shards  # the shard that passes on what the batch itself knows
                 once = [pa.array([x.tobytes() if i == mine else None for i in range(shards)], pa.binary())
