@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from wellscope.operators.decline import FIT_FIELDS, fit_oil_arrays, fit_prefixes
+from wellscope.operators.decline import FAMILIES, FIT_FIELDS, fit_oil_arrays, fit_prefixes, key_months
 from wellscope.operators.forecast import forecast_production
 from wellscope.operators.replay import forecast_backtest, portfolio_history
 from wellscope.operators.rollups import portfolio_summary
@@ -30,6 +30,17 @@ def test_prefix_fits_equal_single_fits():
         assert np.allclose(found[:, r2], expected[:, r2], atol=1e-6, equal_nan=True)
 
 
+def test_few_months_stand_for_a_long_history():
+    rng = np.random.default_rng(7)
+    for n in (40, 160, 480):
+        months, weights = key_months(n)
+        assert len(months) <= 40
+        for family in FAMILIES:
+            curves = family.curves(rng.uniform(family.low, family.high, (200, len(family.low))), np.arange(n, dtype=np.float64))
+            taken = curves[:, months.astype(int)]
+            assert np.allclose(taken @ weights, curves, rtol=0, atol=1e-7) and np.allclose(taken ** 2 @ weights, curves ** 2, rtol=0, atol=1e-7)
+
+
 def test_every_month_equals_the_summary_of_its_time(spark, sf0001):
     history, wells, operators = stored_tables(spark, sf0001)
     attributes = well_attributes(wells, operators)
