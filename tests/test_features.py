@@ -7,9 +7,10 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 
-from wellscope.operators.series import well_series, with_features
+from wellscope.operators.series import type_curves, well_series, with_features
 
 
 def _expected(dates, oil, water):
@@ -85,3 +86,20 @@ def test_features_match_plain_python(spark, seed):
                 assert v is None and g is None, (wid, k, g, v)
             else:
                 assert math.isclose(g, v, rel_tol=1e-9, abs_tol=1e-9), (wid, k, g, v)
+
+
+def test_type_curves_equal_percentiles_and_collect_no_volumes(spark):
+    oil = [5.0, 5.0, 5.0, 8.0, 13.0, 1.5, 40.0]
+    rows = [(f"w{i}", "Basin", None if i % 7 == 0 else "Shale", dt.date(2020, 1 + m, 1), x * (m + 1)) for i, x in enumerate(oil * 3) for m in (0, 1)]
+    stored = spark.createDataFrame(rows, "well_id string, basin string, formation string, production_date date, oil_bbl double")
+    found = type_curves(stored)
+    assert "percentile" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = {}
+    for _, _, formation, date, x in rows:
+        expected.setdefault((formation, date.month - 1), []).append(x)
+    assert len(expected) == 4
+    got = {(r.formation, r.month_on_stream): r for r in found.collect()}
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        assert got[key].wells == len(values)
+        assert np.allclose([got[key].oil_p10, got[key].oil_p50, got[key].oil_p90], np.percentile(values, [10, 50, 90]), rtol=1e-12)
