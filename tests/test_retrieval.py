@@ -76,3 +76,18 @@ def test_retrieval_with_large_classes_matches_brute_force(spark):
         got.setdefault(r.question_id, []).append((r.rank, r.doc_id))
     want = _brute_force(docs, questions, set(stops))
     assert {q: [d for _, d in sorted(v)] for q, v in got.items()} == {q: [d for d, _ in v] for q, v in want.items()}
+
+
+def test_common_terms_are_scored_in_memory_in_many_blocks(spark, monkeypatch):
+    # every document has its own number, and all numbers are common
+    monkeypatch.setattr(retrieval, "BLOCK_DOCS", 40)
+    monkeypatch.setattr(retrieval, "BLOCK_BAGS", 3)
+    docs = [(i, f"Well basin {'kestrel' if i % 2 else 'pallid'} risk {10 + i % 37} leakage {10 + i % 41} payback {10 + i % 43}") for i in range(600)]
+    questions = [(i, f"risk payback {10 + i}") for i in range(10)] + [(10, "kestrel leakage"), (11, "kestrel pallid")]
+    ddf = spark.createDataFrame(docs, "doc_id long, text string")
+    qdf = spark.createDataFrame(questions, "question_id long, question string")
+    got = {}
+    for r in retrieval.retrieve(ddf, qdf, common_docs=5).collect():
+        got.setdefault(r.question_id, []).append((r.rank, r.score))
+    want = _brute_force(docs, questions, set(retrieval.stop_words()))
+    assert {q: [s for _, s in sorted(v)] for q, v in got.items()} == {q: pytest.approx([s for _, s in v], rel=1e-9) for q, v in want.items()}

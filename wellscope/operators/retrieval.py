@@ -5,8 +5,8 @@ question is scored against the corpus as if it were fitted together with
 it (the question counts as one extra document), using an inverted index:
 
 * postings ``(doc_id, term, tf)`` and document frequencies are computed once;
-* question terms are joined to postings on ``term`` - only documents sharing
-  a term with a question are ever paired with it;
+* only documents sharing a term with a question are scored for it, those of
+  common terms in memory, in blocks (see ``retrieve``);
 * ``idf = ln((1 + N) / (1 + df)) + 1`` with ``N = documents + 1``; a term of
   the question has its ``df`` raised by one for that question, which changes
   a document's norm only through the terms it shares with the question, so
@@ -15,11 +15,18 @@ it (the question counts as one extra document), using an inverted index:
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellscope.functions.numeric import round_half_up
+from wellscope.operators.joins import join_computed
+from wellscope.session import materialize
 
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
@@ -102,7 +109,7 @@ def term_counts(df: DataFrame, key: str, text: str, stops: list[str]) -> DataFra
 
 def corpus_index(docs: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame, int]:
     """(postings with base weights, per-document squared norms, document count)."""
-    postings = term_counts(docs, "doc_id", "text", stops)
+    postings = materialize(term_counts(docs, "doc_id", "text", stops), "postings")
     n_docs = docs.count()
     big_n = n_docs + 1
     df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -136,12 +143,11 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
     return doc_rows.unionByName(q_rows)
 
 
-# Terms in more than this many documents are "common": they are not joined
-# document by document (see ``retrieve``).
+# Bags of terms that are all in so many documents at most are joined to the documents term by term.
 COMMON_TERM_DOCS = 1000
 
-# Hash buckets per document class when ranking a class's members by norm.
-CLASS_BUCKETS = 64
+# Documents and bags that are compared at a time.
+BLOCK_DOCS, BLOCK_BAGS = 1 << 15, 1 << 14
 
 
 def _bag_terms(questions: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -156,6 +162,60 @@ def _bag_terms(questions: DataFrame, stops: list[str]) -> tuple[DataFrame, DataF
     return keyed.select("question_id", "bag_id"), terms
 
 
+def best_in_blocks(documents: DataFrame, bags: DataFrame, k: int, n_docs: int) -> DataFrame:
+    """The ``k`` best documents for each bag in every block of documents: bag_id, doc_id, score.
+
+    ``documents`` have doc_id, norm2 and terms (term, tf), ``bags`` bag_id, qnorm2 and terms (term, weight, change). A document's score
+    adds up in memory, so that no row is written for a pair. Blocks of documents meet blocks of bags in tasks of their own.
+    """
+    doc_blocks, bag_blocks = math.ceil(n_docs / BLOCK_DOCS), math.ceil(bags.count() / BLOCK_BAGS)
+
+    def dealt(frame: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+        return frame.withColumns({own[0]: F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int"), other[0]: F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))})
+
+    def terms_of(table: pa.Table) -> tuple[np.ndarray, pa.StructArray]:
+        lists = table["terms"].combine_chunks()
+        return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+
+    def score(docs: pa.Table, bags: pa.Table) -> pa.Table:
+        docs = docs.sort_by("doc_id")
+        norm2, (row, held), (bag, asked) = docs["norm2"].to_numpy(), terms_of(docs), terms_of(bags)
+        names = pc.unique(pc.struct_field(held, "term"))
+        term = pc.index_in(pc.struct_field(held, "term"), names).to_numpy()
+        order = np.argsort(term, kind="stable")
+        row, tf, bounds = row[order], pc.struct_field(held, "tf").to_numpy()[order], np.searchsorted(term[order], np.arange(len(names) + 1))
+        places = pc.index_in(pc.struct_field(asked, "term"), names).fill_null(-1).to_numpy()
+        # Sums of multiples of 2**-32 do not depend on their order, so equal documents have equal scores.
+        weight, change = (np.rint(pc.struct_field(asked, x).to_numpy() * 2**32) / 2**32 for x in ("weight", "change"))
+        starts = np.searchsorted(bag, np.arange(len(bags) + 1))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for i, qnorm2 in enumerate(bags["qnorm2"].to_numpy()):
+            dot, changed = np.zeros(len(docs)), np.zeros(len(docs))
+            for j in range(starts[i], starts[i + 1]):
+                if places[j] >= 0:
+                    at = slice(bounds[places[j]], bounds[places[j] + 1])
+                    dot[row[at]] += tf[at] * weight[j]
+                    changed[row[at]] += tf[at] ** 2 * change[j]
+            hits = np.flatnonzero(dot)
+            scores = dot[hits] / (np.sqrt(qnorm2) * np.sqrt(norm2[hits] + changed[hits]))
+            if len(hits) > k:
+                least = np.partition(scores, -k)[-k]
+                above = np.flatnonzero(scores > least)
+                best = np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
+                hits, scores = hits[best], scores[best]
+            found.append((np.full(len(hits), i), hits, scores))
+        bag_rows, doc_rows, scores = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"bag_id": bags["bag_id"].take(pa.array(bag_rows)), "doc_id": docs["doc_id"].take(pa.array(doc_rows)), "score": scores})
+
+    if not doc_blocks or not bag_blocks:
+        return documents.crossJoin(bags).select("bag_id", "doc_id", F.lit(0.0).alias("score"))
+    docs, asked = ("doc_block", doc_blocks), ("bag_block", bag_blocks)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return (dealt(documents, "doc_id", docs, asked).groupBy("doc_block", "bag_block")
+            .cogroup(dealt(bags, "bag_id", asked, docs).groupBy("doc_block", "bag_block"))
+            .applyInArrow(score, f"bag_id string, doc_id {kind}, score double"))
+
+
 def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
              stops: list[str] | None = None, common_docs: int = COMMON_TERM_DOCS) -> DataFrame:
     """Top ``k`` documents per question by cosine, positive scores only.
@@ -164,90 +224,42 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
     (confidence ``min(92, round1(100 * max(best, 0.35)))``, 0 with an empty
     corpus). Ties go to the smaller ``doc_id``.
 
-    Exact, without pairing a question with every document that shares a
-    common word:
+    Every document that shares a term with a question is scored:
 
     * a question's ranking depends only on its bag of terms, so each
       distinct bag is scored once;
-    * rare terms (in at most ``common_docs`` documents) are joined to their
-      postings, which bounds the pairs; the documents found are scored
-      exactly over all shared terms;
-    * documents with the same counts of common terms form a class; for a
-      bag, the class members that share only common terms all get the same
-      numerator and norm correction, so they rank by their own norm. Only
-      the first ``k`` of them (plus the bag's exactly scored members of
-      that class) can enter the top ``k``, and only those are scored.
+    * bags of rare terms (each in at most ``common_docs`` documents) are joined
+      to the postings, which bounds the pairs;
+    * bags with a common term meet most documents. They are scored in memory,
+      block by block, and only the best ``k`` of each block are kept.
     """
     stops = stops or stop_words()
     weighted, norms, n_docs = corpus_index(docs, stops)
     big_n = n_docs + 1
     question_bags, bag_terms = _bag_terms(questions, stops)
-    dfs = weighted.select("term", "df").distinct()
-    q = bag_terms.join(dfs, "term", "left").withColumn(
-        "q_idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
-    qn = q.groupBy("bag_id").agg(sorted_sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"))
-    q = q.where(F.col("df").isNotNull())
-    rare_q = q.where(F.col("df") <= common_docs)
-    common_q = q.where(F.col("df") > common_docs)
-    post = weighted.select("doc_id", "term", "tf", "idf", "df")
-
-    # 1. candidates: documents sharing a rare term with the bag
-    cand = rare_q.select("bag_id", "term").join(post.where(F.col("df") <= common_docs).select("doc_id", "term"),
-                                                "term").select("bag_id", "doc_id").distinct()
-    # 2. exact scores of the candidates over every shared term
-    shared = (cand.join(q.select("bag_id", "term", "q_tf", "q_idf"), "bag_id")
-              .join(post.select("doc_id", "term", "tf", "idf"), ["doc_id", "term"]))
-    exact = shared.groupBy("bag_id", "doc_id").agg(
-        sorted_sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
-        sorted_sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj"))
-    exact = exact.join(norms, "doc_id").select("bag_id", "doc_id", (F.col("norm2") + F.col("adj")).alias("n2"),
-                                               "dot")
-
-    # 3. classes of documents by their counts of common terms
-    sig = (post.where(F.col("df") > common_docs).groupBy("doc_id")
-           .agg(F.array_sort(F.collect_list(F.struct("term", "tf", "idf"))).alias("sig")))
-    sig = sig.withColumn("class_id", F.sha2(F.to_json("sig"), 256))
-    doc_class = sig.select("doc_id", "class_id")
-    class_terms = (sig.dropDuplicates(["class_id"]).select("class_id", F.explode("sig").alias("s"))
-                   .select("class_id", F.col("s.term").alias("term"), F.col("s.tf").alias("tf"),
-                           F.col("s.idf").alias("idf")))
-    per_class = (common_q.select("bag_id", "term", "q_tf", "q_idf").join(class_terms, "term")
-                 .groupBy("bag_id", "class_id").agg(
-                     sorted_sum(F.col("q_tf") * F.col("tf") * F.col("q_idf") ** 2).alias("dot"),
-                     sorted_sum(F.col("tf") ** 2 * (F.col("q_idf") ** 2 - F.col("idf") ** 2)).alias("adj")))
-    taken = (cand.join(doc_class, "doc_id")
-             .groupBy("bag_id", "class_id").agg(F.count(F.lit(1)).alias("_taken")))
-    # A class can hold a large share of the corpus; only its first ``depth``
-    # members by norm are ever needed (k plus the most candidates any bag
-    # has in it). They are found per (class, hash bucket) first, so no task
-    # sorts a whole large class.
-    depth = (per_class.select("bag_id", "class_id").join(taken, ["bag_id", "class_id"], "left")
-             .groupBy("class_id").agg((F.lit(k) + F.coalesce(F.max("_taken"), F.lit(0))).alias("_depth")))
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(CLASS_BUCKETS))
-    ranked_members = (doc_class.join(depth, "class_id").join(norms, "doc_id").withColumn("_bucket", bucket)
-                      .withColumn("_p", F.row_number().over(
-                          Window.partitionBy("class_id", "_bucket").orderBy("norm2", "doc_id")))
-                      .where(F.col("_p") <= F.col("_depth")))
-    members = ranked_members.select(
-        "class_id", "doc_id", "norm2", "_depth",
-        F.row_number().over(Window.partitionBy("class_id").orderBy("norm2", "doc_id")).alias("pos")) \
-        .where(F.col("pos") <= F.col("_depth")).drop("_depth")
-    wanted = (per_class.join(taken, ["bag_id", "class_id"], "left")
-              .withColumn("pos", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_taken", F.lit(0)).cast("int")))))
-    common_only = (wanted.join(members, ["class_id", "pos"])
-                   .join(cand, ["bag_id", "doc_id"], "left_anti")
-                   .select("bag_id", "doc_id", (F.col("norm2") + F.col("adj")).alias("n2"), "dot"))
-
-    # 4. rank per bag and attach to the questions
-    scored = (exact.unionByName(common_only).join(qn, "bag_id")
-              .select("bag_id", "doc_id", (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt("n2"))).alias("score"))
-              .where(F.col("score") > 0))
+    dfs = weighted.groupBy("term").agg(F.first("df").alias("df"), F.first("idf").alias("idf"))
+    q_idf = F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0
+    known = F.struct("term", (F.col("q_tf") * F.col("q_idf") ** 2).alias("weight"), (F.col("q_idf") ** 2 - F.col("idf") ** 2).alias("change"))
+    bags = materialize(bag_terms.join(dfs, "term", "left").withColumn("q_idf", q_idf).groupBy("bag_id").agg(
+        sorted_sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"), F.max("df").alias("most_docs"),
+        F.collect_list(F.when(F.col("df").isNotNull(), known)).alias("terms")), "question-terms")
+
+    rare = bags.where(F.col("most_docs") <= common_docs).select("bag_id", "qnorm2", F.inline("terms"))
+    scored = (rare.join(weighted.select("doc_id", "term", "tf"), "term").groupBy("bag_id", "qnorm2", "doc_id")
+              .agg(sorted_sum(F.col("tf") * F.col("weight")).alias("dot"), sorted_sum(F.col("tf") ** 2 * F.col("change")).alias("change"))
+              .join(norms, "doc_id").select("bag_id", "doc_id", (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt(F.col("norm2") + F.col("change")))).alias("score")))
+    common = bags.where(F.col("most_docs") > common_docs).drop("most_docs")
+    asked = common.select(F.explode("terms.term").alias("term")).distinct()
+    documents = (weighted.join(asked, "term", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
+                 .join(norms, "doc_id"))
+    scored = scored.unionByName(best_in_blocks(documents, common, k, n_docs))
+
     w = Window.partitionBy("bag_id").orderBy(F.desc("score"), "doc_id")
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     best = F.max("score").over(Window.partitionBy("bag_id"))
     conf = F.least(F.lit(92.0), round_half_up(100 * F.greatest(best, F.lit(0.35)), 1)) if n_docs > 0 \
         else F.lit(0.0)
-    per_bag = top.withColumn("confidence_score", conf).join(docs.select("doc_id", "text"), "doc_id")
+    per_bag = join_computed(docs.select("doc_id", "text"), top.withColumn("confidence_score", conf), "doc_id")
     return (question_bags.join(per_bag, "bag_id")
             .select("question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "text",
                     "confidence_score"))
