@@ -34,7 +34,8 @@ def ingest_native_uploads(spark: SparkSession, data_dir: str, out_path: str | No
     rows = materialize(native.clean_native_uploads(raw), "native_rows")
     columns = [c for c in rows.columns if c not in ("well_id", "production_date")]
     latest = rows.groupBy("well_id", "production_date").agg(F.max_by(F.struct(*columns), "upload_id").alias("row"))
-    store.replace_dataset(latest.select("well_id", "production_date", "row.*"), out_path or _out(spark, "native-ingest"),
+    latest = materialize(latest.select("well_id", "production_date", "row.*"), "latest_rows")
+    store.replace_dataset(latest, out_path or _out(spark, "native-ingest"),
                           receipts=native.load_receipts(raw, rows), rejections=native.rejected_uploads(raw))
     return rows
 
