@@ -125,7 +125,7 @@ def first_centroids(chunks: DataFrame, n_clusters: int, seed: int) -> np.ndarray
                                              names=["hash", "vector"])
 
     rows = chunks.mapInArrow(smallest, "hash string, vector array<long>").orderBy("hash", "vector").limit(n_clusters).collect()
-    return np.array([r.vector for r in rows], np.int64)
+    return np.array([r.vector for r in rows], np.int64) if rows else np.zeros((0, 0), np.int64)
 
 
 def moved_centroids(chunks: DataFrame, centroids: np.ndarray) -> np.ndarray:
