@@ -63,11 +63,11 @@ def write_upload_batch(batch: DataFrame, batch_id: int, state: str) -> DataFrame
     """Clean one micro-batch of upload lines; write rows, receipts and rejections."""
     spark = batch.sparkSession
     native.rejected_uploads(batch).write.mode("overwrite").parquet(_batch_path(state, "rejected", batch_id))
-    native.load_receipts(batch).write.mode("overwrite").parquet(_batch_path(state, "receipts", batch_id))
-    rows = native.clean_native_uploads(batch)
     path = _batch_path(state, "uploads", batch_id)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    native.clean_native_uploads(batch).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    native.load_receipts(batch, rows).write.mode("overwrite").parquet(_batch_path(state, "receipts", batch_id))
+    return rows
 
 
 def _latest_snapshot(spark: SparkSession, state: str) -> tuple[DataFrame | None, int]:
