@@ -39,8 +39,9 @@ def write_export_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         .write.mode("overwrite").parquet(out("rejected_files"))
     # the cleaned lines feed both outputs; write them once per batch
     lines = materialize(exports.export_lines(files, records), "export-lines")
-    exports.quality_from_lines(lines, records).write.mode("overwrite").parquet(out("quality"))
     exports.rows_from_lines(lines).write.mode("overwrite").parquet(out("rows"))
+    rows = batch.sparkSession.read.parquet(out("rows"))
+    exports.quality_from_lines(lines, records, rows).write.mode("overwrite").parquet(out("quality"))
 
 
 def start_export_ingest(spark: SparkSession, source: str, state: str, checkpoint: str,
