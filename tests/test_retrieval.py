@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from wellscope.operators import retrieval
 
@@ -91,3 +93,23 @@ def test_common_terms_are_scored_in_memory_in_many_blocks(spark, monkeypatch):
         got.setdefault(r.question_id, []).append((r.rank, r.score))
     want = _brute_force(docs, questions, set(retrieval.stop_words()))
     assert {q: [s for _, s in sorted(v)] for q, v in got.items()} == {q: pytest.approx([s for _, s in v], rel=1e-9) for q, v in want.items()}
+
+
+def test_documents_of_large_tables_have_numbers_of_their_own(spark):
+    rows = spark.range(300_000, numPartitions=4).select(F.sha2(F.col("id").cast("string"), 256).alias("well_id"), F.col("id").cast("string").alias("text"))
+    numbered = retrieval.consecutive_ids(rows, [F.col("well_id")], start=7)
+    found = numbered.agg(F.count_distinct("doc_id"), F.min("doc_id"), F.max("doc_id"), F.max("text")).first()
+    assert tuple(found) == (300_000, 7, 300_006, "99999")
+    order = Window.orderBy("doc_id")
+    assert numbered.select("well_id", F.lag("well_id").over(order).alias("before")).where("before >= well_id").count() == 0
+
+
+def test_common_terms_are_not_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(retrieval, "COMMON_TERM_DOCS", 3)
+    docs = spark.createDataFrame([(i, f"pump report north{i} north{i // 2}") for i in range(40)], "doc_id long, text string")
+    postings, terms, _, _ = retrieval.corpus_index(docs, ["the"])
+    weighted = retrieval.with_idf(postings, terms)
+    assert {(r.term, r.df) for r in weighted.where("df > 3").collect()} == {("pump", 40), ("report", 40)}
+    assert weighted.count() == postings.count()
+    weighted.where("df > 3").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out

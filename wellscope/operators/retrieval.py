@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wellscope.functions.numeric import round_half_up
 from wellscope.operators.joins import join_computed
-from wellscope.session import materialize
+from wellscope.session import materialize, shuffle_partitions
 
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
@@ -52,11 +52,11 @@ def consecutive_ids(df: DataFrame, order: list[Column], start: int = 0, name: st
 
     The frame is range-partitioned by the order keys; each range is numbered
     locally and shifted by the row counts of the ranges before it (a table
-    with one row per range).
+    with one row per range). The ranges are written once, since Spark samples
+    their bounds anew each time, and counts of other ranges would repeat numbers.
     """
-    from wellscope.session import shuffle_partitions
     parts = shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()), "ranges")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                             .alias("_offset"))
@@ -99,24 +99,40 @@ def term_counts(df: DataFrame, key: str, text: str, stops: list[str]) -> DataFra
     """``(key, term, tf)`` from lower-cased tokens of 2+ word characters.
 
     Tokens are exploded and counted with a grouped aggregate, so the cost is
-    linear in the length of a text however long it is.
+    linear in the length of a text however long it is. Texts are shuffled
+    before they are cut into tokens, which take several times their bytes.
     """
     tokens = F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN_PATTERN), 0)
-    return (df.select(key, F.explode(tokens).alias("term"))
+    return (df.select(key, text).repartition(key).select(key, F.explode(tokens).alias("term"))
             .where(~F.col("term").isin(*stops))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def corpus_index(docs: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame, int]:
-    """(postings with base weights, per-document squared norms, document count)."""
+# Terms in more documents than this are common: few, but most of all postings.
+COMMON_TERM_DOCS = 1000
+
+
+def with_idf(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add each term's ``df`` and ``idf`` to the postings.
+
+    Common terms are few enough to be broadcast, so only the postings of the
+    others are shuffled.
+    """
+    common = postings.join(materialize(terms.where(F.col("df") > COMMON_TERM_DOCS), "common-terms"), "term", "left")
+    others = common.where(F.col("df").isNull()).drop("df", "idf").join(terms.where(F.col("df") <= COMMON_TERM_DOCS), "term")
+    return common.where(F.col("df").isNotNull()).unionByName(others)
+
+
+def corpus_index(docs: DataFrame, stops: list[str]) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """(postings, terms with df and idf, per-document squared norms, document count)."""
     postings = materialize(term_counts(docs, "doc_id", "text", stops), "postings")
     n_docs = docs.count()
     big_n = n_docs + 1
-    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = postings.join(df, "term").withColumn(
+    terms = materialize(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "terms").withColumn(
         "idf", F.log((1.0 + big_n) / (1.0 + F.col("df"))) + 1.0)
-    norms = weighted.groupBy("doc_id").agg(sorted_sum((F.col("tf") * F.col("idf")) ** 2).alias("norm2"))
-    return weighted, norms, n_docs
+    norms = materialize(with_idf(postings, terms).groupBy("doc_id").agg(
+        sorted_sum((F.col("tf") * F.col("idf")) ** 2).alias("norm2")), "norms")
+    return postings, terms, norms, n_docs
 
 
 def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None = None) -> DataFrame:
@@ -127,14 +143,13 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
     once more in ``df``). Columns: ``source, id, term, tf, idf, weight``.
     """
     stops = stops or stop_words()
-    weighted, norms, n_docs = corpus_index(docs, stops)
+    postings, terms, norms, n_docs = corpus_index(docs, stops)
     big_n = n_docs + 1
-    doc_rows = weighted.join(norms, "doc_id").select(
+    doc_rows = with_idf(postings, terms).join(norms, "doc_id").select(
         F.lit("document").alias("source"), F.col("doc_id").alias("id"), "term", "tf", "idf",
         (F.col("tf") * F.col("idf") / F.sqrt("norm2")).alias("weight"))
     q_terms = term_counts(questions, "question_id", "question", stops)
-    dfs = weighted.select("term", "df").distinct()
-    q = q_terms.join(dfs, "term", "left").withColumn(
+    q = q_terms.join(terms.select("term", "df"), "term", "left").withColumn(
         "idf", F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0)
     qn = q.groupBy("question_id").agg(sorted_sum((F.col("tf") * F.col("idf")) ** 2).alias("qnorm2"))
     q_rows = q.join(qn, "question_id").select(
@@ -143,9 +158,6 @@ def tfidf_weights(docs: DataFrame, questions: DataFrame, stops: list[str] | None
     return doc_rows.unionByName(q_rows)
 
 
-# Bags of terms that are all in so many documents at most are joined to the documents term by term.
-COMMON_TERM_DOCS = 1000
-
 # Documents and bags that are compared at a time.
 BLOCK_DOCS, BLOCK_BAGS = 1 << 15, 1 << 14
 
@@ -234,23 +246,22 @@ def retrieve(docs: DataFrame, questions: DataFrame, k: int = TOP_DOCUMENTS,
       block by block, and only the best ``k`` of each block are kept.
     """
     stops = stops or stop_words()
-    weighted, norms, n_docs = corpus_index(docs, stops)
+    postings, terms, norms, n_docs = corpus_index(docs, stops)
     big_n = n_docs + 1
     question_bags, bag_terms = _bag_terms(questions, stops)
-    dfs = weighted.groupBy("term").agg(F.first("df").alias("df"), F.first("idf").alias("idf"))
     q_idf = F.log((1.0 + big_n) / (1.0 + F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0
     known = F.struct("term", (F.col("q_tf") * F.col("q_idf") ** 2).alias("weight"), (F.col("q_idf") ** 2 - F.col("idf") ** 2).alias("change"))
-    bags = materialize(bag_terms.join(dfs, "term", "left").withColumn("q_idf", q_idf).groupBy("bag_id").agg(
+    bags = materialize(bag_terms.join(terms, "term", "left").withColumn("q_idf", q_idf).groupBy("bag_id").agg(
         sorted_sum((F.col("q_tf") * F.col("q_idf")) ** 2).alias("qnorm2"), F.max("df").alias("most_docs"),
         F.collect_list(F.when(F.col("df").isNotNull(), known)).alias("terms")), "question-terms")
 
     rare = bags.where(F.col("most_docs") <= common_docs).select("bag_id", "qnorm2", F.inline("terms"))
-    scored = (rare.join(weighted.select("doc_id", "term", "tf"), "term").groupBy("bag_id", "qnorm2", "doc_id")
+    scored = (rare.join(postings, "term").groupBy("bag_id", "qnorm2", "doc_id")
               .agg(sorted_sum(F.col("tf") * F.col("weight")).alias("dot"), sorted_sum(F.col("tf") ** 2 * F.col("change")).alias("change"))
               .join(norms, "doc_id").select("bag_id", "doc_id", (F.col("dot") / (F.sqrt("qnorm2") * F.sqrt(F.col("norm2") + F.col("change")))).alias("score")))
     common = bags.where(F.col("most_docs") > common_docs).drop("most_docs")
     asked = common.select(F.explode("terms.term").alias("term")).distinct()
-    documents = (weighted.join(asked, "term", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
+    documents = (join_computed(postings, asked, "term", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
                  .join(norms, "doc_id"))
     scored = scored.unionByName(best_in_blocks(documents, common, k, n_docs))
 
