@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 
-from wellscope.llm.token_files import Shard, compress, packed, read_documents, write_tokens
+from wellscope.llm.token_files import Shard, WordIds, compress, packed, read_documents, write_tokens
 
 
 def test_grammar_round_trip_whole_and_in_part():
@@ -52,3 +52,36 @@ def test_files_hold_the_tokenizer_ids_in_order(spark, tmp_path):
         start += len(ids)
     write_tokens(frame.limit(0), str(tmp_path / "none"), content, end_id=2)
     assert read_documents(spark.read.parquet(str(tmp_path / "none"))).count() == 0
+
+
+def test_pieces_are_encoded_as_one_text_with_the_ids_they_have_alone():
+    from tokenizers import AddedToken, Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    greedy = Tokenizer.from_file(path)
+    greedy.add_special_tokens([AddedToken("<x><", special=True, normalized=False), AddedToken("<|endoftext|>", special=True, lstrip=True, normalized=False)])
+    few = ["one", " two", "\n\n three", ",", "12", " ", "<|endof", "text", "<x>"]
+    for tokenizer, parting in ((plain, (50256, "<|endoftext|>")), (greedy, None)):
+        words = WordIds(tokenizer.to_str())
+        assert words.parting == parting
+        for spans in (few, few[:1], [*few, " a<|endoftext|>b"]):
+            ids, lengths = words.encoded(spans)
+            alone = [tokenizer.encode(x, add_special_tokens=False).ids for x in spans]
+            assert ids.tolist() == sum(alone, []) and lengths.tolist() == [len(x) for x in alone]
+
+
+def test_workers_keep_their_ids_from_task_to_task(spark, tmp_path, monkeypatch):
+    """A tokenizer is read once in a worker, however many tasks and jobs the worker runs."""
+    import pickle
+
+    from pyspark import cloudpickle
+
+    from wellscope.llm import token_files
+
+    sent = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda frame, function, schema: sent.append(cloudpickle.dumps(function)) or frame.select("_id"))
+    frame = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    write_tokens(frame, str(tmp_path / "ids"), "{}", end_id=2)
+    function = pickle.loads(sent[0])
+    assert function.__globals__.get("worker_ids") is token_files.worker_ids and "_workers" not in function.__globals__

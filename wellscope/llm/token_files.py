@@ -52,27 +52,43 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size()
-        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [x.content for x in added.values()]
+        # A special string that takes nothing from its neighbours can part pieces, so that many are encoded as one text.
+        self.parting = next(((i, x.content) for i, x in added.items() if x.special and not (x.lstrip or x.rstrip or x.single_word or x.normalized)
+                             and not any(x.content.startswith(x.content[k:]) for k in range(1, len(x.content)))), None)
         self.forget()
 
     def forget(self) -> None:
         self.hashes, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def encoded(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans, end to end, and how many each has."""
+        text = "".join(spans)
+        if self.parting and not any(x in text for x in self.special):
+            number, parting = self.parting
+            ids = np.array(self.tokenizer.encode_batch_fast([parting.join(spans)], add_special_tokens=False)[0].ids, np.uint32)
+            parts = ids == number
+            if parts.sum() == len(spans) - 1:
+                return ids[~parts], np.diff(np.flatnonzero(np.concatenate([[True], parts, [True]]))) - 1
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
     def learn(self, words: Words, new: np.ndarray, hashes: np.ndarray) -> None:
-        """Encode words in batches of equal bytes."""
-        text, found = words.data.tobytes(), []
+        """Encode words of ascending hashes in batches of equal bytes."""
+        text = words.data.tobytes()
         starts, ends = words.starts[new], words.ends[new]
         batch = np.cumsum(ends - starts) // BATCH_BYTES
-        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(batch)) + 1):
-            spans = [text[s:e].decode() for s, e in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
-            found += [x.ids for x in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        found = [self.encoded([text[s:e].decode() for s, e in zip(starts[part].tolist(), ends[part].tolist(), strict=True)])
+                 for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(batch)) + 1)]
+        ids, lengths = (np.concatenate(x) for x in zip(*found, strict=True))
         place = np.searchsorted(self.hashes, hashes)
         self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.insert(self.lengths, place, lengths)
         self.hashes = np.insert(self.hashes, place, hashes)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
 
     def pieces(self, texts: pa.Array) -> Words:
         """Cut texts into pieces; special strings stay whole."""
@@ -80,7 +96,7 @@ class WordIds:
         cuts = np.zeros(len(data), bool)
         cuts[1:] = _LETTER[data[:-1]] & _MARK[data[1:]]
         text = data.tobytes()
-        for special in self.special:
+        for special in map(str.encode, self.special):
             at = text.find(special)
             while at >= 0:
                 cuts[at + 1:at + len(special)] = False
@@ -90,12 +106,19 @@ class WordIds:
     def of(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each text ends."""
         words = self.pieces(texts)
-        distinct, at, back = np.unique(words.hashes, return_index=True, return_inverse=True)
+        coded = pa.array(words.hashes).dictionary_encode()
+        distinct, back = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(distinct)
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        distinct, back = distinct[order], number[back]
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
         place = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
         known = self.hashes[place] == distinct if len(self.hashes) else np.zeros(len(distinct), bool)
         if not known.all():
+            at = np.zeros(len(distinct), np.int64)
+            at[back] = np.arange(len(back))
             self.learn(words, at[~known], distinct[~known])
             place = np.searchsorted(self.hashes, distinct)
         place = place[back]
@@ -107,6 +130,8 @@ class WordIds:
 
 def slot_of(pairs: np.ndarray) -> np.ndarray:
     """Where a pair stands in a table of SLOTS places."""
+    if pairs.dtype == np.uint32:
+        return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(14)
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
 
 
@@ -140,13 +165,16 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
     Returns the symbols, the rules (rule i makes symbol ``base`` + i from two
     symbols) and where each text ends among the symbols; no symbol spans two texts.
     """
-    max_symbols = 1 << 16 if symbol_kind(base) is np.uint16 else base + (1 << 16)
-    symbols, rules = ids.astype(np.uint64), [np.zeros(0, np.uint64)]
+    short = symbol_kind(base) is np.uint16
+    max_symbols = 1 << 16 if short else base + (1 << 16)
+    # A pair is one number of two halves, 16 or 32 bits each.
+    kind, half = (np.uint32, np.uint32(16)) if short else (np.uint64, np.uint64(32))
+    symbols, rules = ids.astype(kind), [np.zeros(0, kind)]
     closes = np.zeros(len(ids), bool)
     closes[ends - 1] = True
     n_rules = 0
     while len(symbols) > 1 and n_rules < max_symbols - base:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+        pairs = symbols[:-1] << half | symbols[1:]
         inner = ~closes[:-1]
         found = frequent_pairs(pairs[inner], max_symbols - base - n_rules)
         if not len(found):
@@ -171,7 +199,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
         if len(at) < LEAST_GAIN * len(symbols):
             break
     pairs = np.concatenate(rules)
-    return symbols, np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1), np.flatnonzero(closes) + 1
+    return symbols, np.stack([pairs >> half, pairs & ((kind(1) << half) - kind(1))], axis=1), np.flatnonzero(closes) + 1
 
 
 class Shard:
@@ -231,6 +259,17 @@ def packed(ids: np.ndarray, ends: np.ndarray, base: int) -> dict[str, bytes | li
 _workers: dict[int, WordIds] = {}
 
 
+def worker_ids(tokenizer_json: str) -> WordIds:
+    """This worker's ids of pieces, kept from task to task.
+
+    Spark sends functions defined inside others with copies of the globals they name, so they must not name ``_workers``.
+    """
+    key = hash(tokenizer_json)
+    if key not in _workers:
+        _workers[key] = WordIds(tokenizer_json)
+    return _workers[key]
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text and write the ids in the order of the id column (nulls first).
 
@@ -245,8 +284,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
     kind = docs.schema[id_column].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, shard = hash(tokenizer_json), TaskContext.get().partitionId() << 32
-        words = _workers.get(key) or _workers.setdefault(key, WordIds(tokenizer_json))
+        words, shard = worker_ids(tokenizer_json), TaskContext.get().partitionId() << 32
         for batch in batches:
             start = 0
             for part in byte_slices(column_of(batch, "_text")):
