@@ -33,6 +33,19 @@ def test_upsert_latest_upload_wins_and_nothing_is_deleted(spark):
     assert again == got
 
 
+def test_upsert_tells_which_months_new_uploads_change(spark):
+    volumes = "oil_bbl double, gas_mcf double, water_bbl double"
+    stored = spark.createDataFrame([("same", D1, 1.0, 1.0, None), ("same", D2, 2.0, 2.0, 2.0), ("less", D1, 1.0, 1.0, 1.0), ("early", D1, 1.0, 1.0, 1.0)],
+                                   f"well_id string, production_date date, {volumes}")
+    uploaded = spark.createDataFrame([(0, 1, "early", D1, 3.0, 1.0, 1.0), (0, 9, "late", D1, 4.0, 1.0, 1.0), (1, 2, "same", D1, 1.0, 1.0, None),
+                                      (1, 2, "less", D1, 1.0, 1.0, None), (1, 2, "late", D1, 5.0, 1.0, 1.0), (1, 2, "empty", D1, None, None, None)],
+                                     f"batch_id int, upload_id bigint, well_id string, production_date date, {volumes}")
+    merged = store.upsert_history(stored, uploaded, F.col("batch_id") >= 1)
+    assert {(r.well_id, r.production_date) for r in merged.where("changed").collect()} == {("less", D1), ("empty", D1)}
+    plain = store.upsert_history(stored, uploaded)
+    assert merged.drop("changed").exceptAll(plain).isEmpty() and merged.count() == plain.count() == 6
+
+
 def test_late_corrections_pair_with_the_nearest_earlier_upload(spark):
     from wellscope.plans import ingest
     line = ("Co", "B", "F", None, None, "2024-01-01")

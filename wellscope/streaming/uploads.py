@@ -62,11 +62,12 @@ def _read_batches(spark: SparkSession, state: str, table: str, schema: str | Non
 def write_upload_batch(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
     """Clean one micro-batch of upload lines; write rows, receipts and rejections."""
     spark = batch.sparkSession
-    native.rejected_uploads(batch).write.mode("overwrite").parquet(_batch_path(state, "rejected", batch_id))
+    verdicts = materialize(native.upload_verdicts(batch), "verdicts")
+    native.rejected_uploads(batch, verdicts).write.mode("overwrite").parquet(_batch_path(state, "rejected", batch_id))
     path = _batch_path(state, "uploads", batch_id)
-    native.clean_native_uploads(batch).write.mode("overwrite").parquet(path)
+    native.clean_native_uploads(batch, verdicts).write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
-    native.load_receipts(batch, rows).write.mode("overwrite").parquet(_batch_path(state, "receipts", batch_id))
+    native.load_receipts(batch, rows, verdicts).write.mode("overwrite").parquet(_batch_path(state, "receipts", batch_id))
     return rows
 
 
@@ -142,12 +143,9 @@ def score_changed(rows: DataFrame, batch_id: int, stored_history: DataFrame, wel
     spark, touched = rows.sparkSession, rows.select("well_id").distinct()
     uploaded = uploaded_rows(spark, state).join(touched, "well_id", "left_semi")
     stored = store.rows_of_wells(stored_history, touched)
-    after = materialize(store.upsert_history(stored, uploaded), "touched_history")
-    changed = store.changed_wells(store.upsert_history(stored, uploaded.where(F.col("batch_id") < batch_id)), after)
-    changed = materialize(changed, "changed_wells")
-    attributes = store.attributes_after(uploaded, wells, operators).join(changed, "well_id", "left_semi")
-    models = well_models(after.join(changed, "well_id", "left_semi"))
-    return score_wells(models, attributes, oil_price, threshold).select(*summary_columns())
+    after = materialize(store.upsert_history(stored, uploaded, F.col("batch_id") >= batch_id), "touched_history")
+    models = well_models(after.join(after.where("changed").select("well_id").distinct(), "well_id", "left_semi"))
+    return score_wells(models, store.attributes_after(uploaded, wells, operators), oil_price, threshold).select(*summary_columns())
 
 
 def write_surveillance_batch(batch: DataFrame, batch_id: int, state: str, stored_history: DataFrame,
